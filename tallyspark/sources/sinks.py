@@ -40,7 +40,13 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", "true").csv(target)
+        # Keep label texts exactly: Spark's CSV writer trims cells by default.
+        (
+            writer.option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(target)
+        )
     elif fmt == "parquet":
         writer.parquet(target)
     else:
