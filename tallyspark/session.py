@@ -9,11 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "tallyspark", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, no UI."""
+def build_session(
+    master: str = "local[*]", app: str = "tallyspark", shuffle_partitions: int = 8, driver_memory: str = "16g"
+) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE on, no UI.
+
+    `driver_memory` only takes effect when this call starts the JVM; in
+    local mode the driver is also the only executor.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
