@@ -50,7 +50,11 @@ def start_sheet_ingest(stream: DataFrame, output: str, checkpoint: str) -> Strea
     file already ingested) are normalized and appended to `facts`.
     `master_facts` keeps, per sheet_name, the facts of the preferred file.
     """
-    spark = stream.sparkSession
+    return _start(stream, checkpoint, sheet_ingest_writer(stream.sparkSession, output))
+
+
+def sheet_ingest_writer(spark: SparkSession, output: str):
+    """The per-batch step of `start_sheet_ingest`, as (batch, batch_id) -> None."""
     files_log, facts_log = f"{output}/files", f"{output}/facts"
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +82,7 @@ def start_sheet_ingest(stream: DataFrame, output: str, checkpoint: str) -> Strea
         finally:
             batch.unpersist()
 
-    return _start(stream, checkpoint, step)
+    return step
 
 
 def master_facts(spark: SparkSession, output: str) -> DataFrame:
