@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import is_country_label
 from tallyspark.operators.facts import CURRENT_FACTS_SQL, current_facts, has_value
+from tallyspark.session import ensure_checkpoint_dir, materialize
 from tallyspark.sources.tables import read_billing_facts
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -90,45 +91,53 @@ def exact_quantiles(
     slices = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
     counted = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
-    ranged = counted.repartitionByRange(slices, *[F.col(k) for k in keys], F.col("v")).withColumn(
-        "slice", F.spark_partition_id()
+    # The slice of a row is the range partition it landed in.  The table is
+    # written once, so every later branch sees the same slices and the
+    # counting is not repeated per branch.
+    ranged = materialize(
+        counted.repartitionByRange(slices, *[F.col(k) for k in keys], F.col("v")).withColumn(
+            "slice", F.spark_partition_id()
+        ),
+        "quantile_slices",
     )
 
-    # Per (group, slice) counts: at most groups + slices rows.
+    # Per (group, slice) counts: at most groups + slices rows, with the
+    # slice's first rank and the group's size.
     per_slice = ranged.groupBy(*keys, "slice").agg(F.sum("c").alias("cnt"))
     per_slice = per_slice.withColumn(
         "start", F.sum("cnt").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("cnt")
     ).withColumn("n", F.sum("cnt").over(Window.partitionBy(*keys)))
 
-    targets = (
-        per_slice.filter(F.col("start") == 0)
-        .select(*keys, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-        .withColumn("r", (F.col("n") - 1).cast("double") * F.col("p"))
-        .withColumn("lo", F.floor("r"))
-        .withColumn("hi", F.ceil("r"))
-    )
-    ranks = targets.select(*keys, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("k")).distinct()
-    located = (
-        ranks.join(per_slice.select(*keys, "slice", "start", "cnt"), keys)
-        .filter((F.col("k") >= F.col("start")) & (F.col("k") < F.col("start") + F.col("cnt")))
-        .select(*keys, "slice", "k", (F.col("k") - F.col("start")).alias("local"))
+    # The ranks either side of (n-1)p that fall into each slice.
+    ps = F.array(*[F.lit(float(p)) for p in probs])
+
+    def rank(p):
+        return (F.col("n") - 1).cast("double") * p
+
+    wanted = F.array_distinct(
+        F.concat(F.transform(ps, lambda p: F.floor(rank(p))), F.transform(ps, lambda p: F.ceil(rank(p))))
     )
-    needed = located.select(*keys, "slice").distinct()
+    inside = F.filter(wanted, lambda k: (k >= F.col("start")) & (k < F.col("start") + F.col("cnt")))
+    located = per_slice.select(*keys, "slice", "start", "n", F.explode(inside).alias("k"))
+
+    # Sort only the slices that hold a wanted rank, each on its own.
     in_slice = Window.partitionBy(*keys, "slice").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    rows = ranged.join(needed, [*keys, "slice"], "left_semi").withColumn("upto", F.sum("c").over(in_slice))
-    picked = (
-        located.join(rows, [*keys, "slice"])
-        .filter((F.col("local") < F.col("upto")) & (F.col("local") >= F.col("upto") - F.col("c")))
-        .select(*keys, "k", "v")
-    )
-    lo_v = picked.select(*keys, F.col("k").alias("lo"), F.col("v").alias("v_lo"))
-    hi_v = picked.select(*keys, F.col("k").alias("hi"), F.col("v").alias("v_hi"))
-    out = targets.join(lo_v, [*keys, "lo"]).join(hi_v, [*keys, "hi"])
-    frac = F.col("r") - F.col("lo")
-    quantile = F.when(F.col("hi") == F.col("lo"), F.col("v_lo")).otherwise(
-        F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo"))
+    rows = (
+        ranged.join(located.select(*keys, "slice").distinct(), [*keys, "slice"], "left_semi")
+        .withColumn("upto", F.sum("c").over(in_slice))
     )
-    return out.select(*keys, "p", quantile.alias("quantile"))
+    local = F.col("k") - F.col("start")
+    picked = located.join(rows, [*keys, "slice"]).filter((local < F.col("upto")) & (local >= F.col("upto") - F.col("c")))
+    by_rank = picked.groupBy(*keys, "n").agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("at"))
+
+    def interpolate(p):
+        r = rank(p)
+        lo, hi = F.floor(r), F.ceil(r)
+        v_lo, v_hi = F.element_at(F.col("at"), lo), F.element_at(F.col("at"), hi)
+        q = F.when(hi == lo, v_lo).otherwise(v_lo + (r - lo) * (v_hi - v_lo))
+        return F.struct(p.alias("p"), q.alias("quantile"))
+
+    return by_rank.select(*keys, F.inline(F.transform(ps, interpolate)))
 
 
 def _wide_quantiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -196,19 +205,18 @@ def sigma_clipped_means(values: DataFrame, keys: Sequence[str], k: float = 3.0)
     fewer than two values remain.  The kept values always form an interval
     [lo, hi] of the original values, so each round is one aggregation over
     the values joined to the small per-group interval table.  The loop on
-    the driver only asks whether any group is still active.
+    the driver only asks whether any group is still active.  The values are
+    written once so that rounds do not repeat the scan.
     """
     keys = list(keys)
-    spark = values.sparkSession
-    from tallyspark.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(values.sparkSession)
 
     def stats(df: DataFrame) -> DataFrame:
         return df.groupBy(*keys).agg(
             F.count("v").alias("kept"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std")
         )
 
+    values = materialize(values, "clip_values")
     state = (
         stats(values)
         .withColumn("lo", F.lit(float("-inf")))

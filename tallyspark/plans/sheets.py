@@ -254,29 +254,26 @@ def sheet_validation(sheets: DataFrame, records: DataFrame, layout: SheetLayout
     'amount': a non-missing body cell from position 2 that is no plain number;
     'date': a non-missing date label that parses in none of the formats;
     'layout': the file has no subtype record (record_no 6).
+
+    Label, date and amount checks share one pass over the exploded label
+    and body records; only the layout check reads the subtype records.
     """
-    labels = (
-        sheet_cells(records.filter(F.col("record_no") == layout.label_record))
-        .filter((F.col("col_idx") >= layout.first_series_cell) & F.col("cell").isNotNull())
-        .filter(split_label(F.col("cell"))[2] >= 3)
-        .withColumn("problem", F.lit("label"))
-    )
-    amounts = (
-        cast_values(records, layout)
-        .filter(~F.col("valid"))
-        .select("sheet_id", "record_no", "col_idx", "cell", F.lit("amount").alias("problem"))
-    )
-    dates = (
-        parse_dates(records, layout)
-        .filter(~F.col("valid"))
-        .select(
-            "sheet_id",
-            "record_no",
-            F.lit(layout.date_cell).alias("col_idx"),
-            F.col("date_text").alias("cell"),
-            F.lit("date").alias("problem"),
+    no, col, cell = F.col("record_no"), F.col("col_idx"), F.col("cell")
+    in_body = no >= layout.first_body_record
+    problem = (
+        F.when(cell.isNull(), F.lit(None).cast("string"))
+        .when(
+            (no == layout.label_record) & (col >= layout.first_series_cell) & (split_label(cell)[2] >= 3),
+            F.lit("label"),
+        )
+        .when(in_body & (col == layout.date_cell) & parse_date_label(cell).isNull(), F.lit("date"))
+        .when(
+            in_body & (col >= layout.first_series_cell) & ~F.coalesce(is_decimal_text(cell), F.lit(False)),
+            F.lit("amount"),
         )
     )
+    checked = sheet_cells(records.filter((F.col("record_no") == layout.label_record) | (F.col("record_no") >= layout.first_body_record)))
+    cells = checked.withColumn("problem", problem).filter(F.col("problem").isNotNull())
     with_subtypes = records.filter(F.col("record_no") == layout.subtype_record).select("sheet_id")
     layouts = sheets.select("sheet_id").join(with_subtypes, "sheet_id", "left_anti").select(
         "sheet_id",
@@ -285,18 +282,12 @@ def sheet_validation(sheets: DataFrame, records: DataFrame, layout: SheetLayout
         F.lit(None).cast("string").alias("cell"),
         F.lit("layout").alias("problem"),
     )
-    return (
-        labels.select(*PROBLEM_COLUMNS)
-        .unionByName(amounts)
-        .unionByName(dates)
-        .unionByName(layouts)
-        .select(
-            "sheet_id",
-            F.col("record_no").cast("int").alias("record_no"),
-            F.col("col_idx").cast("int").alias("col_idx"),
-            "cell",
-            "problem",
-        )
+    return cells.select(*PROBLEM_COLUMNS).unionByName(layouts).select(
+        "sheet_id",
+        F.col("record_no").cast("int").alias("record_no"),
+        F.col("col_idx").cast("int").alias("col_idx"),
+        "cell",
+        "problem",
     )
 
 

@@ -59,3 +59,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make DataFrame.checkpoint() usable: register spark.checkpoint.dir."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_root(spark))
+
+
+def materialize(df, job: str):
+    """Write df once to a fresh table under the scratch root and read it back.
+
+    Later branches of a plan then share the written rows instead of each
+    recomputing them, and a lost executor re-reads the table rather than
+    redoing the lineage.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
