@@ -18,8 +18,10 @@ def is_country_label(c: Column) -> Column:
 
 
 def mentions_market(c: Column) -> Column:
-    """True when the type contains 'Market' (case-sensitive substring)."""
-    return F.coalesce(c.contains("Market"), F.lit(False))
+    """True when the type contains 'Market' (case-sensitive substring), null
+    for a null type; as a plain substring test it reaches the Parquet scan
+    as a pushed filter."""
+    return c.contains("Market")
 
 
 def split_label(c: Column) -> tuple[Column, Column, Column]:

@@ -16,6 +16,7 @@ only those slices to read the values at the ranks.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import is_country_label
 from tallyspark.operators.facts import CURRENT_FACTS_SQL, current_facts, has_value
-from tallyspark.session import ensure_checkpoint_dir, materialize
+from tallyspark.session import materialize
 from tallyspark.sources.tables import read_billing_facts
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -197,58 +198,170 @@ def approx_segment_quartiles(facts: DataFrame, accuracy: int = APPROX_ACCURACY)
     )
 
 
-def sigma_clipped_means(values: DataFrame, keys: Sequence[str], k: float = 3.0) -> DataFrame:
+def _prefix_table(values: DataFrame, keys: list[str], slices: int) -> DataFrame:
+    """Sorted distinct values of every group with running sums, written once.
+
+    Rows are (keys, v, c, shift, pc, px, pxx): x = v - shift (the group's
+    mean, which keeps the sums of squares well conditioned) and pc, px, pxx
+    the count, sum of x and sum of x^2 of all values <= v in the group, so
+    pc is the rank of the value's last copy.  Range slices spread a hot
+    group over many tasks; the table is stored sorted by (keys, v), so
+    Parquet row-group statistics on pc skip most of it in a rank lookup.
+    """
+    shift = values.groupBy(*keys).agg(F.avg("v").alias("shift"))
+    counted = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")).join(shift, keys)
+    counted = counted.withColumn("x", F.col("v") - F.col("shift"))
+    ranged = materialize(
+        counted.repartitionByRange(slices, *[F.col(k) for k in keys], F.col("v")).withColumn(
+            "slice", F.spark_partition_id()
+        ),
+        "clip_ranged",
+    )
+    in_slice = Window.partitionBy(*keys, "slice").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    c, cx, cxx = F.col("c"), F.col("c") * F.col("x"), F.col("c") * F.col("x") * F.col("x")
+    local = ranged.withColumn("lc", F.sum(c).over(in_slice)).withColumn("lx", F.sum(cx).over(in_slice)).withColumn(
+        "lxx", F.sum(cxx).over(in_slice)
+    )
+    totals = ranged.groupBy(*keys, "slice").agg(F.sum(c).alias("tc"), F.sum(cx).alias("tx"), F.sum(cxx).alias("txx"))
+    before = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys,
+        "slice",
+        F.coalesce(F.sum("tc").over(before), F.lit(0)).alias("oc"),
+        F.coalesce(F.sum("tx").over(before), F.lit(0.0)).alias("ox"),
+        F.coalesce(F.sum("txx").over(before), F.lit(0.0)).alias("oxx"),
+    )
+    table = local.join(offsets, [*keys, "slice"]).select(
+        *keys,
+        "v",
+        "c",
+        "shift",
+        (F.col("oc") + F.col("lc")).alias("pc"),
+        (F.col("ox") + F.col("lx")).alias("px"),
+        (F.col("oxx") + F.col("lxx")).alias("pxx"),
+    )
+    return materialize(table.repartitionByRange(slices, *keys, "v").sortWithinPartitions(*keys, "v"), "clip_prefix")
+
+
+PAGE_ROWS = 200_000
+LITERAL_FILTER_GROUPS = 200
+
+
+def _fetch_pages(table: DataFrame, keys: list[str], wanted: dict) -> dict:
+    """For each group g in `wanted` (g -> (lo_c, hi_c)), the rows of the
+    kept interval whose rank pc lies within `m` of either end, where m keeps
+    the whole fetch within PAGE_ROWS rows."""
+    spark = table.sparkSession
+    m = max(100, PAGE_ROWS // (2 * max(len(wanted), 1)))
+
+    def window_for(lo_c, hi_c):
+        return ((F.col("pc") > lo_c) & (F.col("pc") <= lo_c + m)) | ((F.col("pc") > hi_c - m) & (F.col("pc") <= hi_c))
+
+    if len(wanted) <= LITERAL_FILTER_GROUPS:
+        cond = None
+        for g, (lo_c, hi_c) in wanted.items():
+            match = window_for(lo_c, hi_c)
+            for name, value in zip(keys, g):
+                match = match & (F.col(name) == F.lit(value))
+            cond = match if cond is None else cond | match
+        rows = table.filter(cond)
+    else:
+        bdf = spark.createDataFrame([(*g, lo, hi) for g, (lo, hi) in wanted.items()]).toDF(*keys, "lo_c", "hi_c")
+        rows = table.join(F.broadcast(bdf), keys).filter(
+            ((F.col("pc") > F.col("lo_c")) & (F.col("pc") <= F.col("lo_c") + m))
+            | ((F.col("pc") > F.col("hi_c") - m) & (F.col("pc") <= F.col("hi_c")))
+        )
+    pages: dict = {g: [] for g in wanted}
+    for r in rows.select(*keys, "v", "c", "shift", "pc", "px", "pxx").collect():
+        g = tuple(r[k_] for k_ in keys)
+        pages[g].append((r["v"], r["c"], r["pc"], r["px"], r["pxx"], r["shift"]))
+    out = {}
+    for g, rows_g in pages.items():
+        rows_g.sort()
+        lo_c, hi_c = wanted[g]
+        gap = lo_c + m < hi_c - m
+        low = [x for x in rows_g if x[2] <= lo_c + m] if gap else rows_g
+        high = [x for x in rows_g if x[2] > hi_c - m] if gap else rows_g
+        out[g] = {"low": low, "high": high, "gap": gap}
+    return out
+
+
+def _clip_round(st: dict, page: dict, k: float):
+    """One clipping round from a page, or None when a bound leaves the page."""
+    n = st["hi_c"] - st["lo_c"]
+    sx, sxx = st["hi_x"] - st["lo_x"], st["hi_xx"] - st["lo_xx"]
+    mean = st["shift"] + sx / n
+    std = max((sxx - sx * sx / n) / (n - 1), 0.0) ** 0.5
+    lo, hi = max(st["lo"], mean - k * std), min(st["hi"], mean + k * std)
+    low, high = page["low"], page["high"]
+    i = bisect_left([x[0] for x in low], lo)
+    j = bisect_right([x[0] for x in high], hi) - 1
+    if page["gap"] and (i >= len(low) or j < 0):
+        return None
+    nxt = dict(st, lo=lo, hi=hi)
+    if i >= len(low) or j < 0 or low[i][0] > high[j][0]:
+        nxt.update(lo_c=st["hi_c"], lo_x=st["hi_x"], lo_xx=st["hi_xx"])
+        page.update(low=[], high=[])
+    else:
+        v, c, pc, px, pxx, shift = low[i]
+        x = v - shift
+        nxt.update(lo_c=pc - c, lo_x=px - c * x, lo_xx=pxx - c * x * x)
+        v, c, pc, px, pxx, shift = high[j]
+        nxt.update(hi_c=pc, hi_x=px, hi_xx=pxx)
+        page.update(low=low[i:], high=high[: j + 1])
+    kept = nxt["hi_c"] - nxt["lo_c"]
+    removed = kept < n
+    nxt["rounds"] = st["rounds"] + (1 if removed else 0)
+    nxt["active"] = removed and kept >= 2
+    return nxt
+
+
+def sigma_clipped_means(values: DataFrame, keys: Sequence[str], k: float = 3.0, slices: int | None = None) -> DataFrame:
     """Mean and sample std per group after repeated k-sigma clipping.
 
     Each round keeps the values within k standard deviations of the mean of
     the values kept so far; a group stops when a round removes nothing or
-    fewer than two values remain.  The kept values always form an interval
-    [lo, hi] of the original values, so each round is one aggregation over
-    the values joined to the small per-group interval table.  The loop on
-    the driver only asks whether any group is still active.  The values are
-    written once so that rounds do not repeat the scan.
+    fewer than two values remain.  The kept values are always an interval
+    of the sorted values, so a round only needs the running sums at its two
+    new ends.  One pass writes the sorted distinct values with running sums;
+    then each Spark job fetches, for every active group, a bounded page of
+    rows next to both ends of its kept interval (at most PAGE_ROWS rows in
+    all), and the driver applies as many rounds as the pages can resolve,
+    keeping one row of state per group.
     """
     keys = list(keys)
-    ensure_checkpoint_dir(values.sparkSession)
-
-    def stats(df: DataFrame) -> DataFrame:
-        return df.groupBy(*keys).agg(
-            F.count("v").alias("kept"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std")
-        )
-
-    values = materialize(values, "clip_values")
-    state = (
-        stats(values)
-        .withColumn("lo", F.lit(float("-inf")))
-        .withColumn("hi", F.lit(float("inf")))
-        .withColumn("rounds", F.lit(0))
-        .withColumn("active", F.col("kept") >= 2)
-        .checkpoint()
-    )
-    while state.filter("active").limit(1).count() > 0:
-        active = state.filter("active")
-        bounds = active.select(
-            *keys,
-            F.greatest(F.col("lo"), F.col("mean") - k * F.col("std")).alias("lo"),
-            F.least(F.col("hi"), F.col("mean") + k * F.col("std")).alias("hi"),
-            F.col("kept").alias("before"),
-            "rounds",
-        )
-        kept = values.join(bounds, keys).filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        fresh = stats(kept.select(*keys, "v")).join(bounds, keys, "right")
-        fresh = fresh.select(
-            *keys,
-            F.coalesce(F.col("kept"), F.lit(0)).alias("kept"),
-            "mean",
-            "std",
-            "lo",
-            "hi",
-            F.when(F.col("kept") < F.col("before"), F.col("rounds") + 1).otherwise(F.col("rounds")).alias("rounds"),
-            ((F.col("kept") < F.col("before")) & (F.col("kept") >= 2)).alias("active"),
-        )
-        done = state.filter(~F.col("active")).select(*fresh.columns)
-        state = done.unionByName(fresh).checkpoint()
-    return state.select(*keys, "kept", "mean", "std", F.col("rounds").cast("int").alias("rounds"))
+    spark = values.sparkSession
+    slices = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    table = _prefix_table(values, keys, slices)
+    ends = table.groupBy(*keys).agg(F.max_by(F.struct("pc", "px", "pxx", "shift"), F.col("v")).alias("e")).collect()
+    state = {}
+    for r in ends:
+        e = r["e"]
+        state[tuple(r[k_] for k_ in keys)] = {
+            "lo_c": 0, "lo_x": 0.0, "lo_xx": 0.0, "hi_c": e["pc"], "hi_x": e["px"], "hi_xx": e["pxx"],
+            "shift": e["shift"], "lo": float("-inf"), "hi": float("inf"), "rounds": 0, "active": e["pc"] >= 2,
+        }
+    pages: dict = {}
+    while any(st["active"] for st in state.values()):
+        need = {g: (st["lo_c"], st["hi_c"]) for g, st in state.items() if st["active"] and g not in pages}
+        if need:
+            pages.update(_fetch_pages(table, keys, need))
+        for g in [g for g, st in state.items() if st["active"]]:
+            while state[g]["active"]:
+                nxt = _clip_round(state[g], pages[g], k)
+                if nxt is None:
+                    del pages[g]
+                    break
+                state[g] = nxt
+    out = []
+    for g, st in state.items():
+        n = st["hi_c"] - st["lo_c"]
+        sx, sxx = st["hi_x"] - st["lo_x"], st["hi_xx"] - st["lo_xx"]
+        mean = st["shift"] + sx / n if n > 0 else None
+        std = max((sxx - sx * sx / n) / (n - 1), 0.0) ** 0.5 if n > 1 else None
+        out.append((*g, n, mean, std, st["rounds"]))
+    key_types = ", ".join(f"`{k_}` string" for k_ in keys)
+    return spark.createDataFrame(out, f"{key_types}, kept long, mean double, std double, rounds int")
 
 
 # ---------------------------------------------------------------- jobs

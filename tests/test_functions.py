@@ -43,7 +43,9 @@ def test_country_label(spark, text, expected):
     [("Market", True), ("Market Share", True), (" Market ", True), ("market", False), ("MARKET", False), (None, False)],
 )
 def test_market_substring(spark, text, expected):
-    assert one_column(spark, [text]).select(mentions_market(F.col("x")).alias("c")).first().c is expected
+    df = one_column(spark, [text])
+    assert bool(df.select(mentions_market(F.col("x")).alias("c")).first().c) is expected
+    assert df.filter(mentions_market(F.col("x"))).count() == int(expected)
 
 
 @pytest.mark.parametrize(

@@ -142,3 +142,18 @@ def test_outlier_scores_flag_planted_values(spark, facts):
     planted = facts.filter(has_value() & (F.col("segment") == "Retail") & (F.col("subtype") == "DE")).limit(1)
     planted = planted.withColumn("value", F.col("value") + F.lit(1e9))
     assert score_facts(model, planted).first().is_outlier
+
+
+def test_sigma_clipping_with_small_pages(spark, monkeypatch):
+    from tallyspark.operators import stats
+
+    monkeypatch.setattr(stats, "PAGE_ROWS", 400)
+    rng = random.Random(9)
+    heavy = [rng.lognormvariate(0, 1.2) for _ in range(3000)]
+    rows = [("heavy", v) for v in heavy] + [("tiny", 1.0), ("tiny", 2.0), ("tiny", 50.0)]
+    got = {r.g: r for r in sigma_clipped_means(spark.createDataFrame(rows, "g string, v double"), ["g"]).collect()}
+    for g, vs in (("heavy", heavy), ("tiny", [1.0, 2.0, 50.0])):
+        kept, mean, std, rounds = brute_sigma_clip(vs)
+        assert (got[g].kept, got[g].rounds) == (kept, rounds)
+        assert got[g].mean == pytest.approx(mean, rel=1e-9)
+        assert got[g].std == pytest.approx(std, rel=1e-9)
