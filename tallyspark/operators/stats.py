@@ -78,16 +78,38 @@ def moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return agg.withColumn("sem", sem).withColumn("skew", skew).withColumn("kurt", kurt).drop("_g1", "_g2")
 
 
+# Largest group for which the single-task exact aggregate is used: its
+# buffer holds at most this many distinct values of one group.
+IN_TASK_GROUP_LIMIT = 1_000_000
+
+
 def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], probs: Sequence[float], slices: int | None = None
+    values: DataFrame,
+    keys: Sequence[str],
+    probs: Sequence[float],
+    slices: int | None = None,
+    method: str = "auto",
 ) -> DataFrame:
     """(keys, p, quantile): exact linear-interpolated quantiles of v.
 
     With the n values of a group sorted ascending and r = (n-1)p, the
     quantile is v[floor r] + (r - floor r)(v[ceil r] - v[floor r]); repeated
     values count each time.
+
+    method "ranked" never gathers a group (see the module docstring);
+    "in_task" uses Spark's exact `percentile`, which keeps a group's
+    distinct values in one task; "auto" first measures the largest group
+    and takes "in_task" only when it holds at most IN_TASK_GROUP_LIMIT
+    values.
     """
     keys = list(keys)
+    if method == "auto":
+        largest = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+        method = "in_task" if largest <= IN_TASK_GROUP_LIMIT else "ranked"
+    if method == "in_task":
+        return _in_task_quantiles(values, keys, probs)
+    if method != "ranked":
+        raise ValueError(f"unknown quantile method {method!r}")
     spark = values.sparkSession
     slices = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
@@ -141,6 +163,13 @@ def exact_quantiles(
     return by_rank.select(*keys, F.inline(F.transform(ps, interpolate)))
 
 
+def _in_task_quantiles(values: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
+    ps = [float(p) for p in probs]
+    q = values.groupBy(*keys).agg(F.percentile("v", ps).alias("q"))
+    entries = F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("q").alias("quantile"))
+    return q.select(*keys, F.inline(entries))
+
+
 def _wide_quantiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     q = exact_quantiles(values, keys, QUARTILES)
     return q.groupBy(*keys).agg(
@@ -371,7 +400,11 @@ def segment_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_segment_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segment_statistics(current_facts(read_billing_facts(spark, tables_dir)))
+    # The upsert is a full shuffle of the feed; write its (segment, value)
+    # once so the moment and quantile branches read the result instead of
+    # repeating it.
+    current = current_facts(read_billing_facts(spark, tables_dir)).select("segment", "value")
+    return segment_statistics(materialize(current, "current_values"))
 
 
 def statistics_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:

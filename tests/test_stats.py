@@ -63,9 +63,10 @@ def test_statistics_match_pandas(spark):
         min_size=1,
     ),
     st.integers(1, 9),
+    st.sampled_from(["ranked", "in_task"]),
 )
-def test_exact_quantiles_any_slicing(spark, groups, slices):
-    got = exact_quantiles(values_frame(spark, groups), ["g"], DECILES, slices=slices).collect()
+def test_exact_quantiles_any_slicing(spark, groups, slices, method):
+    got = exact_quantiles(values_frame(spark, groups), ["g"], DECILES, slices=slices, method=method).collect()
     assert len(got) == len(groups) * len(DECILES)
     for r in got:
         expected = float(np.quantile(np.array(groups[r["g"]]), r["p"], method="linear"))
@@ -75,11 +76,11 @@ def test_exact_quantiles_any_slicing(spark, groups, slices):
 def test_hot_group_is_split_over_slices(spark):
     rows = [("hot", float(i % 997)) for i in range(20000)] + [("cold", float(i)) for i in range(10)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, ["g"], [0.1, 0.5, 0.99], slices=16).collect()}
+    got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, ["g"], [0.1, 0.5, 0.99], slices=16, method="ranked").collect()}
     hot = np.array([v for g, v in rows if g == "hot"])
     for p in (0.1, 0.5, 0.99):
         assert got[("hot", p)] == pytest.approx(np.quantile(hot, p))
-    plan = exact_quantiles(df, ["g"], [0.5], slices=16)._jdf.queryExecution().executedPlan().toString()
+    plan = exact_quantiles(df, ["g"], [0.5], slices=16, method="ranked")._jdf.queryExecution().executedPlan().toString()
     assert "percentile" not in plan.lower()
 
 
@@ -87,3 +88,15 @@ def test_moments_plan_has_no_python(spark):
     df = values_frame(spark, {"a": [1, 2, 3]})
     plan = moments(df, ["g"])._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_auto_switches_to_ranked_for_large_groups(spark, monkeypatch):
+    from tallyspark.operators import stats
+
+    df = spark.createDataFrame([("a", float(i)) for i in range(50)], "g string, v double")
+    monkeypatch.setattr(stats, "IN_TASK_GROUP_LIMIT", 10)
+    ranked = exact_quantiles(df, ["g"], [0.5])
+    assert "percentile" not in ranked._jdf.queryExecution().executedPlan().toString().lower()
+    assert ranked.first().quantile == 24.5
+    monkeypatch.setattr(stats, "IN_TASK_GROUP_LIMIT", 1000)
+    assert exact_quantiles(df, ["g"], [0.5]).first().quantile == 24.5
