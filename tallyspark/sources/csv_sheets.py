@@ -34,9 +34,10 @@ def _unquote(field: F.Column) -> F.Column:
 def read_sheet_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
     """(sheets, records) for headerless CSV sheet files.
 
-    sheet_id is a 64-bit hash of the file path, sheet_name the file name
-    without extension, revision 1, and both timestamps the file's
-    modification time.
+    sheet_id is a 64-bit hash of the file path, sheet_name the path without
+    its extension (so every file is its own report), revision 1, and both
+    timestamps the file's modification time.  Pass your own sheets table to
+    the revision-aware jobs when files are revisions of named reports.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     lines = (
@@ -66,7 +67,7 @@ def read_sheet_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataF
     )
     sheets = lines.groupBy("file_path", "file_name").agg(F.max("modified").alias("modified")).select(
         sheet_id.alias("sheet_id"),
-        F.regexp_replace("file_name", r"\.[^.]*$", "").alias("sheet_name"),
+        F.regexp_replace("file_path", r"\.[^./]*$", "").alias("sheet_name"),
         F.lit(1).alias("revision"),
         F.col("file_path").alias("file_name"),
         F.col("modified").alias("exported_at"),

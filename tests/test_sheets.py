@@ -113,3 +113,15 @@ def test_latest_valid_revision_wins(spark):
     assert again.count() == current.count()
     copies = redelivered_sheets(sheets, records).collect()
     assert [(r.revision, r.files, r.identical) for r in copies] == [(2, 2, True)]
+
+
+def test_results_sorted_as_text(spark):
+    rows = [
+        (i, dt.datetime(2016, 5, 1), "Retail", period, "Market", subtype, 1.0, dt.datetime(2017, 1, 1))
+        for i, (period, subtype) in enumerate([("P2", "DE"), ("P10", "AT"), ("P1", "Non-EU"), ("YTD", "BE"), ("P1-URGENT", "DE FR")])
+    ]
+    from tallyspark.sources.tables import FACT_SCHEMA
+
+    facts = spark.createDataFrame(rows, FACT_SCHEMA)
+    assert [r.Period for r in market_billings_by_period(facts).collect()] == ["P1", "P1-URGENT", "P10", "P2", "YTD"]
+    assert [r.Countries for r in billings_by_country(facts).collect()] == ["AT", "BE", "DE", "DE FR", "Non-EU"]
