@@ -108,7 +108,7 @@ def current_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_facts(read_billing_facts(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 
 FACT_SELECT = "fact_id, bill_date, segment, period, bill_type, subtype, value, loaded_at"
 COUNTRY_REGEX = r"'(^|[^\p{L}\p{N}_])[A-Z]{2}($|[^\p{L}\p{N}_])'"

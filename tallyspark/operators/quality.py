@@ -185,7 +185,7 @@ def approx_series_per_country_job(spark: SparkSession, tables_dir: str) -> DataF
     return approx_series_per_country(read_billing_facts(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 
 FACTS_QUARANTINE_SQL = """
 SELECT fact_id, loaded_at, reason FROM (

@@ -440,7 +440,7 @@ def sigma_clipped_segment_mean_job(spark: SparkSession, tables_dir: str) -> Data
     return sigma_clipped_means(values, ["Segment"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 
 def _stats_sql(source: str, key_exprs: Sequence[tuple[str, str]], where: str = "TRUE") -> str:
     keys = ", ".join(f"{expr} AS {name}" for name, expr in key_exprs)

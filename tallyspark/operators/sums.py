@@ -175,7 +175,7 @@ def billings_as_of_job(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
     return billings_by_country(facts_as_of(read_billing_facts(spark, tables_dir), as_of))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 
 _COUNTRY = r"regexp_matches(subtype, '(^|[^\p{L}\p{N}_])[A-Z]{2}($|[^\p{L}\p{N}_])')"
 _USABLE = "value IS NOT NULL AND NOT isnan(value)"

@@ -301,7 +301,7 @@ def sheet_revision_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheet_revision_diff(*_tables(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 
 _REJECTED = f"SELECT DISTINCT sheet_id FROM ({_sheet_sql.SHEET_VALIDATION_SQL})"
 _CHOSEN = f"""

@@ -372,7 +372,7 @@ def sheet_normalize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_sheets(read_sheets(spark, tables_dir), read_sheet_records(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests
 
 _TOKENS = (
     "'NA', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
