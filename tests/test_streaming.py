@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators.facts import current_facts
 from tallyspark.operators.sums import billings_by_country
 from tallyspark.session import run_folder
+from tallyspark.sources.sinks import committed_versions
 from tallyspark.sources.tables import FACT_COLUMNS, FACT_SCHEMA, read_billing_facts
 from tallyspark.streaming import facts as fs
 
@@ -102,3 +103,18 @@ def test_per_row_watermark_against_brute_force(spark):
     assert late == late_ids and 100 in late and 101 not in late
     closed = fs.closed_months(spark, out).collect()
     assert closed and all(r.month + pd.Timedelta(days=31) <= day + dt.timedelta(days=400) for r in closed)
+
+
+def test_current_facts_snapshots_and_replays(spark, feed):
+    out = run_folder(spark, "test_snapshots")
+    write = fs.current_facts_writer(out, compact_every=2)
+    parts = feed.randomSplit([0.3, 0.3, 0.4], seed=5)
+    for i, part in enumerate(parts):
+        write(part, i)
+    write(parts[1], 1)
+    got = fs.current_fact_table(spark, out)
+    expected = current_facts(feed)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+    snapshots = committed_versions(spark, f"{out}/snapshot")
+    assert len(snapshots) == 1 and snapshots[0].endswith("=000000000001")
