@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions import is_country_label
+from tallyspark.functions import is_country_label, month_start
+from tallyspark.operators.facts import current_facts, has_value
 from tallyspark.plans import sheets as _sheet_sql
 from tallyspark.plans.sheets import (
     FACT_COLUMNS,
@@ -26,7 +27,7 @@ from tallyspark.plans.sheets import (
     sheet_headers,
     sheet_validation,
 )
-from tallyspark.sources.tables import read_sheet_records, read_sheets
+from tallyspark.sources.tables import read_billing_facts, read_sheet_records, read_sheets
 
 
 def _file_rank() -> F.Column:
@@ -400,3 +401,95 @@ FROM n FULL OUTER JOIN o
  AND n.bill_date IS NOT DISTINCT FROM o.bill_date
 WHERE o.amount IS NULL OR n.amount IS NULL OR o.amount <> n.amount
 """
+
+
+# ---------------------------------------------------------------- sheets against the feed
+
+RECONCILE_KEY = ["segment", "period", "bill_type", "subtype", "month"]
+CENT = 0.005
+
+
+def sheet_feed_reconciliation(sheet_facts: DataFrame, feed_facts: DataFrame, tolerance: float = CENT) -> DataFrame:
+    """Where the sheets and the fact feed disagree.
+
+    Both sides are summed per (segment, period, bill_type, subtype, calendar
+    month of bill_date), nulls being keys of their own: the sheet side from
+    the current file of every report name, the feed side from the current
+    version of every fact with a usable value.  One row per key present on
+    one side only, or whose sums differ by more than `tolerance`.
+    """
+    def summed(df: DataFrame, name: str) -> DataFrame:
+        return (
+            df.filter(has_value())
+            .withColumn("month", month_start(F.col("bill_date")))
+            .groupBy(*RECONCILE_KEY)
+            .agg(F.sum("value").alias(name))
+        )
+
+    s = summed(sheet_facts, "sheet_billings").alias("s")
+    f = summed(current_facts(feed_facts), "feed_billings").alias("f")
+    joined = s.join(f, [F.col(f"s.{k}").eqNullSafe(F.col(f"f.{k}")) for k in RECONCILE_KEY], "full_outer")
+    present = F.col("s.sheet_billings").isNotNull()
+    out = joined.select(
+        *[F.when(present, F.col(f"s.{k}")).otherwise(F.col(f"f.{k}")).alias(k) for k in RECONCILE_KEY],
+        F.col("s.sheet_billings").alias("sheet_billings"),
+        F.col("f.feed_billings").alias("feed_billings"),
+    ).withColumn("difference", F.col("sheet_billings") - F.col("feed_billings"))
+    return out.filter(F.col("difference").isNull() | (F.abs(F.col("difference")) > tolerance))
+
+
+def sheet_feed_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sheet_feed_reconciliation(sheet_current_facts(*_tables(spark, tables_dir)), read_billing_facts(spark, tables_dir))
+
+
+SHEET_FEED_RECONCILIATION_SQL = f"""
+WITH s AS (
+  SELECT segment, period, bill_type, subtype, date_trunc('month', bill_date)::TIMESTAMP AS month, sum(value) AS sheet_billings
+  FROM ({SHEET_CURRENT_FACTS_SQL}) WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL
+), f AS (
+  SELECT segment, period, bill_type, subtype, date_trunc('month', bill_date)::TIMESTAMP AS month, sum(value) AS feed_billings
+  FROM (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fact_id ORDER BY loaded_at DESC) AS rn FROM billing_facts)
+    WHERE rn = 1
+  ) WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL
+)
+SELECT
+  CASE WHEN s.sheet_billings IS NOT NULL THEN s.segment ELSE f.segment END AS segment,
+  CASE WHEN s.sheet_billings IS NOT NULL THEN s.period ELSE f.period END AS period,
+  CASE WHEN s.sheet_billings IS NOT NULL THEN s.bill_type ELSE f.bill_type END AS bill_type,
+  CASE WHEN s.sheet_billings IS NOT NULL THEN s.subtype ELSE f.subtype END AS subtype,
+  CASE WHEN s.sheet_billings IS NOT NULL THEN s.month ELSE f.month END AS month,
+  s.sheet_billings, f.feed_billings, s.sheet_billings - f.feed_billings AS difference
+FROM s FULL OUTER JOIN f
+  ON s.segment IS NOT DISTINCT FROM f.segment AND s.period IS NOT DISTINCT FROM f.period
+ AND s.bill_type IS NOT DISTINCT FROM f.bill_type AND s.subtype IS NOT DISTINCT FROM f.subtype
+ AND s.month IS NOT DISTINCT FROM f.month
+WHERE s.sheet_billings IS NULL OR f.feed_billings IS NULL OR abs(s.sheet_billings - f.feed_billings) > 0.005
+"""
+
+
+def revision_restatement_summary(diff: DataFrame) -> DataFrame:
+    """Per report name and revision, from `sheet_revision_diff`: how many
+    amounts changed, appeared and vanished against the previous valid
+    revision, and the net change of billings."""
+    old, new = F.col("old_value"), F.col("new_value")
+    return diff.groupBy("sheet_name", "revision").agg(
+        F.count(F.when(old.isNotNull() & new.isNotNull(), 1)).alias("changed"),
+        F.count(F.when(old.isNull(), 1)).alias("appeared"),
+        F.count(F.when(new.isNull(), 1)).alias("vanished"),
+        F.sum(F.coalesce(new, F.lit(0.0)) - F.coalesce(old, F.lit(0.0))).alias("net_change"),
+    )
+
+
+def revision_restatement_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revision_restatement_summary(sheet_revision_diff(*_tables(spark, tables_dir)))
+
+
+REVISION_RESTATEMENT_SUMMARY_SQL = f"""
+SELECT sheet_name, revision,
+       count(*) FILTER (WHERE old_value IS NOT NULL AND new_value IS NOT NULL) AS changed,
+       count(*) FILTER (WHERE old_value IS NULL) AS appeared,
+       count(*) FILTER (WHERE new_value IS NULL) AS vanished,
+       sum(coalesce(new_value, 0) - coalesce(old_value, 0)) AS net_change
+FROM ({SHEET_REVISION_DIFF_SQL}) GROUP BY sheet_name, revision
+"""
