@@ -497,7 +497,7 @@ SELECT sheet_id, 6, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), 'layout' FROM
 """
 SHEET_NORMALIZE_SQL = f"""
 SELECT sheet_id, record_no, col_idx, {_date_sql('date_text')} AS bill_date, segment, period, bill_type, subtype,
-       CASE WHEN CAST(cell AS DOUBLE) = 0 THEN 0.0 ELSE CAST(cell AS DOUBLE) END AS value
+       CASE WHEN TRY_CAST(cell AS DOUBLE) = 0 THEN 0.0 ELSE TRY_CAST(cell AS DOUBLE) END AS value
 FROM ({_BODY_SERIES_SQL})
 WHERE cell IS NOT NULL AND sheet_id NOT IN (SELECT sheet_id FROM ({SHEET_VALIDATION_SQL}))
 """
