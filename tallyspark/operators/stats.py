@@ -140,17 +140,23 @@ def exact_quantiles(
     wanted = F.array_distinct(
         F.concat(F.transform(ps, lambda p: F.floor(rank(p))), F.transform(ps, lambda p: F.ceil(rank(p))))
     )
-    inside = F.filter(wanted, lambda k: (k >= F.col("start")) & (k < F.col("start") + F.col("cnt")))
-    located = per_slice.select(*keys, "slice", "start", "n", F.explode(inside).alias("k"))
+    per_slice = per_slice.withColumn(
+        "ks", F.filter(wanted, lambda k: (k >= F.col("start")) & (k < F.col("start") + F.col("cnt")))
+    ).filter(F.size("ks") > 0)
 
-    # Sort only the slices that hold a wanted rank, each on its own.
+    # Sort only the slices that hold a wanted rank, each on its own; every
+    # row meets its slice's one summary row and keeps the ranks it covers.
     in_slice = Window.partitionBy(*keys, "slice").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     rows = (
-        ranged.join(located.select(*keys, "slice").distinct(), [*keys, "slice"], "left_semi")
+        ranged.join(per_slice.select(*keys, "slice"), [*keys, "slice"], "left_semi")
         .withColumn("upto", F.sum("c").over(in_slice))
+        .join(per_slice.select(*keys, "slice", "start", "n", "ks"), [*keys, "slice"])
+    )
+    covered = F.filter(
+        "ks",
+        lambda k: (k - F.col("start") >= F.col("upto") - F.col("c")) & (k - F.col("start") < F.col("upto")),
     )
-    local = F.col("k") - F.col("start")
-    picked = located.join(rows, [*keys, "slice"]).filter((local < F.col("upto")) & (local >= F.col("upto") - F.col("c")))
+    picked = rows.select(*keys, "n", "v", F.explode(covered).alias("k"))
     by_rank = picked.groupBy(*keys, "n").agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("at"))
 
     def interpolate(p):
