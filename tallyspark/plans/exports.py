@@ -76,18 +76,22 @@ def wide_sheet_records(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("c.segment").alias("segment"), F.col("c.bill_date").alias("bill_date"), "s.col_idx", "c.amount"
     )
     widths = series.groupBy("segment").agg((F.max("col_idx") + 1).alias("width"))
+    # Each record is built from its entries sorted by column: a run of
+    # blanks up to every filled cell, then blanks to the sheet width, which
+    # is linear in the width.
     rows = placed.groupBy("segment", "bill_date").agg(
-        F.map_from_entries(F.collect_list(F.struct("col_idx", F.col("amount").cast("string")))).alias("m")
+        F.array_sort(F.collect_list(F.struct("col_idx", F.col("amount").cast("string").alias("text")))).alias("e")
     ).join(widths, "segment")
+    cols = F.transform("e", lambda x: x["col_idx"])
+    prev = F.concat(F.array(F.lit(1)), F.slice(cols, 1, F.size(cols) - 1))
+    pieces = F.zip_with("e", prev, lambda x, p: F.concat(F.array_repeat(F.lit(""), x["col_idx"] - p - 1), F.array(x["text"])))
+    tail = F.array_repeat(F.lit(""), F.col("width") - 1 - F.element_at(cols, -1))
     dates = Window.partitionBy("segment").orderBy(F.asc_nulls_last("bill_date"))
     body = rows.select(
         "segment",
         (F.row_number().over(dates) + 6).cast("int").alias("record_no"),
-        F.transform(
-            F.sequence(F.lit(0), F.col("width") - 1),
-            lambda i: F.when(i == 0, F.coalesce(F.date_format("bill_date", "yyyy-MM-dd"), F.lit("")))
-            .when(i == 1, F.lit(""))
-            .otherwise(F.coalesce(F.col("m")[i], F.lit(""))),
+        F.concat(
+            F.array(F.coalesce(F.date_format("bill_date", "yyyy-MM-dd"), F.lit("")), F.lit("")), F.flatten(pieces), tail
         ).alias("cells"),
     )
     records = preamble[0]
