@@ -71,7 +71,8 @@ def upsert_facts(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def facts_as_of(facts: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
-    """The current version of each fact as known at UTC time `as_of`."""
+    """The current version of each fact as known at `as_of`: a UTC time, or
+    an aware datetime in any zone."""
     t = _as_datetime(as_of)
     cutoff = F.make_timestamp(
         F.lit(t.year), F.lit(t.month), F.lit(t.day), F.lit(t.hour), F.lit(t.minute),
@@ -81,9 +82,10 @@ def facts_as_of(facts: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
 
 
 def _as_datetime(value: str | _dt.datetime) -> _dt.datetime:
-    if isinstance(value, _dt.datetime):
-        return value
-    return _dt.datetime.fromisoformat(str(value))
+    t = value if isinstance(value, _dt.datetime) else _dt.datetime.fromisoformat(str(value))
+    if t.tzinfo is not None:
+        t = t.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return t
 
 
 # ---------------------------------------------------------------- jobs

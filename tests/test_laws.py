@@ -70,3 +70,12 @@ def test_upsert_batches_in_any_order(facts):
     expected = current_facts(facts)
     for got in (forward, backward, twice):
         assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_as_of_accepts_aware_times(facts):
+    import datetime as dt
+
+    aware = dt.datetime(2017, 1, 1, 1, 0, tzinfo=dt.timezone(dt.timedelta(hours=1)))
+    a = facts_as_of(facts, aware).count()
+    b = facts_as_of(facts, "2017-01-01 00:00:00").count()
+    assert a == b
