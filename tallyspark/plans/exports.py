@@ -4,8 +4,9 @@ The wide layout is the delivered one: four preamble records; record 4 the
 labels '<Segment> - <Period>', record 5 the Type written only where it
 changes, record 6 the Subtype; one body record per billing date with the
 date label in cell 0 and the amounts from cell 2.  Cells are the summed
-values of the current facts per series and date, so a sheet's size is
-bounded by its dates times its series, not by the number of facts.
+values of the current facts per series and calendar day (date labels carry
+no time of day), so a sheet's size is bounded by its days times its
+series, not by the number of facts.
 Series whose label cannot be read back (a segment or period containing
 ' - ') and infinite amounts are written to a side table instead.
 """
@@ -40,7 +41,9 @@ def wide_sheet_records(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     cur = current_facts(facts).filter(has_value() & F.col("segment").isNotNull() & F.col("bill_type").isNotNull())
     ok = _representable()
     skipped = cur.filter(~ok)
-    cells = cur.filter(ok).groupBy(*SERIES, "bill_date").agg(F.sum("value").alias("amount"))
+    # Date labels hold days, so cells sum the facts of a series per calendar day.
+    day = F.to_date("bill_date").cast("timestamp_ntz").alias("bill_date")
+    cells = cur.filter(ok).groupBy(*SERIES, day).agg(F.sum("value").alias("amount"))
 
     series = cells.select(*SERIES).distinct()
     by_seg = Window.partitionBy("segment").orderBy(

@@ -96,18 +96,24 @@ def test_csv_reader_quotes_and_blank_lines(spark, tmp_path):
 
 
 def test_wide_export_reads_back_as_the_same_cells(spark, facts):
+    from tallyspark.operators.facts import current_facts
+
     dest = run_folder(spark, "test_wide")
     written = export_wide_sheets(spark, facts, dest)
-    assert written.count() > 0
     files = glob.glob(f"{dest}/sheets/*/*.txt")
-    assert len(files) == written.select("segment").distinct().count()
+    assert len(files) == written.select("segment").distinct().count() > 0
     sheets, records = read_sheet_files(spark, f"{dest}/sheets/*/*.txt")
     back = normalize_sheets(sheets, records)
-    records_in, skipped = wide_sheet_records(facts)
-    assert back.count() > 0
-    total = back.agg(F.sum("value")).first()[0]
-    from tallyspark.operators.facts import current_facts
-
-    cur = current_facts(facts).filter("value IS NOT NULL AND NOT isnan(value) AND segment IS NOT NULL AND bill_type IS NOT NULL")
-    expected = cur.agg(F.sum("value")).first()[0] - (skipped.agg(F.sum("value")).first()[0] or 0.0)
-    assert total == pytest.approx(expected, rel=1e-9)
+    key = ["segment", "period", "bill_type", "subtype", "bill_date"]
+    got = back.groupBy(*key).agg(F.sum("value").alias("amount"))
+    _, skipped = wide_sheet_records(facts)
+    cur = current_facts(facts).filter(
+        "value IS NOT NULL AND NOT isnan(value) AND segment IS NOT NULL AND bill_type IS NOT NULL"
+    )
+    kept = cur.join(skipped.select("fact_id"), "fact_id", "left_anti").withColumn(
+        "bill_date", F.to_date("bill_date").cast("timestamp_ntz")
+    )
+    expected = kept.groupBy(*key).agg(F.sum("value").alias("amount"))
+    # Amounts travel as their shortest decimal text, so each cell reads back exactly.
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
