@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.plans.revisions import CURRENT_FACT_COLUMNS, _file_rank
 from tallyspark.plans.sheets import normalize, rejected_files, sheet_validation
+from tallyspark.sources.sinks import committed_versions, write_table
 from tallyspark.sources.tables import RECORD_SCHEMA, SHEET_SCHEMA
 from tallyspark.streaming.facts import _append, _exists, _start
 
@@ -41,21 +42,27 @@ def _winners(files: DataFrame) -> DataFrame:
     return files.groupBy("sheet_name").agg(F.max_by(F.col("sheet_id"), _file_rank()).alias("sheet_id"))
 
 
-def start_sheet_ingest(stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+COMPACT_EVERY = 10
+
+
+def start_sheet_ingest(stream: DataFrame, output: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Validate, quarantine and merge each batch of files into the master.
 
     Per batch: rejected files and their problems are appended to
     `rejected` and `problems`; valid files are appended to `files`; only
     valid files that can still be current for their name (not beaten by a
-    file already ingested) are normalized and appended to `facts`.
-    `master_facts` keeps, per sheet_name, the facts of the preferred file.
+    file already ingested) are normalized and appended to `facts`, a log
+    partitioned by batch id.  Every `compact_every` batches the master is
+    written as a snapshot, so a read covers one snapshot plus at most
+    `compact_every` batches of log.  `master_facts` keeps, per sheet_name,
+    the facts of the preferred file.
     """
-    return _start(stream, checkpoint, sheet_ingest_writer(stream.sparkSession, output))
+    return _start(stream, checkpoint, sheet_ingest_writer(stream.sparkSession, output, compact_every))
 
 
-def sheet_ingest_writer(spark: SparkSession, output: str):
+def sheet_ingest_writer(spark: SparkSession, output: str, compact_every: int = COMPACT_EVERY):
     """The per-batch step of `start_sheet_ingest`, as (batch, batch_id) -> None."""
-    files_log, facts_log = f"{output}/files", f"{output}/facts"
+    files_log, facts_log, snapshots = f"{output}/files", f"{output}/facts", f"{output}/snapshot"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
@@ -76,23 +83,43 @@ def sheet_ingest_writer(spark: SparkSession, output: str):
                 .join(candidates.select("sheet_id", "sheet_name", "revision"), "sheet_id")
                 .select(*CURRENT_FACT_COLUMNS)
             )
-            _append(facts, batch_id, facts_log)
+            facts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+                "batch_id"
+            ).parquet(facts_log)
             _append(valid, batch_id, files_log)
             problems.unpersist()
         finally:
             batch.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            version = f"{batch_id:012d}"
+            if not any(v.endswith(f"={version}") for v in committed_versions(spark, snapshots)):
+                write_table(master_facts(spark, output, upto=batch_id), snapshots, version=version)
 
     return step
 
 
-def master_facts(spark: SparkSession, output: str) -> DataFrame:
-    """The master table: facts of the current file of every report name."""
-    files = spark.read.parquet(f"{output}/files").select(*FILE_COLUMNS)
-    facts = spark.read.parquet(f"{output}/facts").drop("batch_id")
+def master_facts(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
+    """The master table: facts of the current file of every report name,
+    from the latest snapshot and the log batches after it (up to batch
+    `upto` when given).  A file that lost at a snapshot cannot win later,
+    so the snapshot plus newer candidates hold every current file."""
+    files = spark.read.parquet(f"{output}/files")
+    facts = spark.read.parquet(f"{output}/facts")
+    if upto is not None:
+        files, facts = files.filter(F.col("batch_id") <= upto), facts.filter(F.col("batch_id") <= upto)
+    snaps = [(int(v.rsplit("=", 1)[1]), v) for v in committed_versions(spark, f"{output}/snapshot")]
+    snaps = [x for x in snaps if upto is None or x[0] <= upto]
+    facts = facts.drop("batch_id") if not snaps else (
+        facts.filter(F.col("batch_id") > snaps[-1][0]).drop("batch_id").unionByName(
+            spark.read.parquet(snaps[-1][1]).select(*CURRENT_FACT_COLUMNS)
+        )
+    )
+    files = files.select(*FILE_COLUMNS)
     return (
         facts.join(_winners(files).select("sheet_id"), "sheet_id", "left_semi")
-        .dropDuplicates(["sheet_id", "record_no", "col_idx"])
         .select(*CURRENT_FACT_COLUMNS)
+        # A replayed batch appends exact copies of its rows.
+        .distinct()
     )
 
 

@@ -118,3 +118,24 @@ def test_current_facts_snapshots_and_replays(spark, feed):
     assert got.exceptAll(expected).count() == 0
     snapshots = committed_versions(spark, f"{out}/snapshot")
     assert len(snapshots) == 1 and snapshots[0].endswith("=000000000001")
+
+
+def test_sheet_ingest_snapshots_keep_the_master(spark, data_root):
+    from tallyspark.plans.revisions import sheet_current_facts
+    from tallyspark.sources.tables import read_sheet_records, read_sheets
+    from tallyspark.streaming import sheets as ss
+
+    d = f"{data_root}/sf0.01"
+    sheets_df, records = read_sheets(spark, d), read_sheet_records(spark, d)
+    rows = records.join(sheets_df, "sheet_id").select(*ss.DELIVERY_SCHEMA.fieldNames())
+    ids = [r.sheet_id for r in sheets_df.orderBy("arrived_at").select("sheet_id").collect()]
+    out = run_folder(spark, "test_ingest_snapshots")
+    step = ss.sheet_ingest_writer(spark, out, compact_every=2)
+    chunks = [ids[i : i + 4] for i in range(0, len(ids), 4)]
+    for i, chunk in enumerate(chunks):
+        step(rows.filter(F.col("sheet_id").isin(chunk)), i)
+    step(rows.filter(F.col("sheet_id").isin(chunks[1])), 1)
+    assert committed_versions(spark, f"{out}/snapshot")
+    got = ss.master_facts(spark, out)
+    expected = sheet_current_facts(sheets_df, records)
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
