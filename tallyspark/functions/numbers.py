@@ -20,8 +20,14 @@ def parse_decimal(c: Column) -> Column:
     return F.when(v == 0, F.lit(0.0)).otherwise(v)
 
 
-def euro_text(c: Column) -> Column:
+def euro_text(c: Column, separators: str = "en") -> Column:
     """'€ ' plus the amount rounded half away from zero to cents, with a
     comma every three integer digits: 1234567.125 -> '€ 1,234,567.13',
-    -5 -> '€ -5.00'."""
-    return F.concat(F.lit("€ "), F.format_number(F.round(c, 2), 2))
+    -5 -> '€ -5.00'.  separators="nl" swaps the marks as in Dutch
+    notation: '€ 1.234.567,13'."""
+    text = F.format_number(F.round(c, 2), 2)
+    if separators == "nl":
+        text = F.translate(text, ",.", ".,")
+    elif separators != "en":
+        raise ValueError(f"unknown separators {separators!r}")
+    return F.concat(F.lit("€ "), text)

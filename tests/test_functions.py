@@ -105,3 +105,8 @@ def test_parse_date_label(spark, text, expected):
 def test_euro_text(spark, value, text):
     df = spark.createDataFrame([(value,)], "v double")
     assert df.select(euro_text(F.col("v")).alias("t")).first().t == text
+
+
+def test_euro_text_dutch_separators(spark):
+    df = spark.createDataFrame([(1234567.125,), (-5.0,)], "v double")
+    assert [r.t for r in df.select(euro_text(F.col("v"), "nl").alias("t")).collect()] == ["€ 1.234.567,13", "€ -5,00"]
