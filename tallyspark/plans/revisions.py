@@ -30,7 +30,7 @@ from tallyspark.plans.sheets import (
 from tallyspark.sources.tables import read_billing_facts, read_sheet_records, read_sheets
 
 
-def _file_rank() -> F.Column:
+def file_preference() -> F.Column:
     """Order of preference among files of one name: higher is better."""
     return F.struct(F.col("revision"), F.col("exported_at"), (-F.col("sheet_id")).alias("neg_id"))
 
@@ -43,7 +43,7 @@ def current_files(sheets: DataFrame, rejected: DataFrame) -> DataFrame:
     """(sheet_name, sheet_id, revision): the chosen file of every name with
     at least one valid file."""
     best = valid_files(sheets, rejected).groupBy("sheet_name").agg(
-        F.max_by(F.struct("sheet_id", "revision"), _file_rank()).alias("f")
+        F.max_by(F.struct("sheet_id", "revision"), file_preference()).alias("f")
     )
     return best.select("sheet_name", F.col("f.sheet_id").alias("sheet_id"), F.col("f.revision").alias("revision"))
 
@@ -69,7 +69,7 @@ def merge_current_facts(master: DataFrame, master_files: DataFrame, incoming: Da
     including cells that became blank.  Returns (facts, files).
     """
     files = master_files.unionByName(incoming_files).dropDuplicates(["sheet_id"])
-    winners = files.groupBy("sheet_name").agg(F.max_by(F.col("sheet_id"), _file_rank()).alias("sheet_id"))
+    winners = files.groupBy("sheet_name").agg(F.max_by(F.col("sheet_id"), file_preference()).alias("sheet_id"))
     kept_files = files.join(winners.select("sheet_id"), "sheet_id", "left_semi")
     facts = (
         master.unionByName(incoming)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyspark.plans.revisions import CURRENT_FACT_COLUMNS, _file_rank
+from tallyspark.plans.revisions import CURRENT_FACT_COLUMNS, file_preference
 from tallyspark.plans.sheets import normalize, rejected_files, sheet_validation
 from tallyspark.sources.sinks import committed_versions, write_table
 from tallyspark.sources.tables import RECORD_SCHEMA, SHEET_SCHEMA
-from tallyspark.streaming.facts import _append, _exists, _start
+from tallyspark.streaming.common import append_tagged, path_exists, start_available_now
 
 DELIVERY_SCHEMA = T.StructType(SHEET_SCHEMA.fields + [f for f in RECORD_SCHEMA.fields if f.name != "sheet_id"])
 SHEET_COLUMNS = [f.name for f in SHEET_SCHEMA.fields]
@@ -39,7 +39,7 @@ def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _winners(files: DataFrame) -> DataFrame:
-    return files.groupBy("sheet_name").agg(F.max_by(F.col("sheet_id"), _file_rank()).alias("sheet_id"))
+    return files.groupBy("sheet_name").agg(F.max_by(F.col("sheet_id"), file_preference()).alias("sheet_id"))
 
 
 COMPACT_EVERY = 10
@@ -57,7 +57,7 @@ def start_sheet_ingest(stream: DataFrame, output: str, checkpoint: str, compact_
     `compact_every` batches of log.  `master_facts` keeps, per sheet_name,
     the facts of the preferred file.
     """
-    return _start(stream, checkpoint, sheet_ingest_writer(stream.sparkSession, output, compact_every))
+    return start_available_now(stream, checkpoint, sheet_ingest_writer(stream.sparkSession, output, compact_every))
 
 
 def sheet_ingest_writer(spark: SparkSession, output: str, compact_every: int = COMPACT_EVERY):
@@ -70,11 +70,11 @@ def sheet_ingest_writer(spark: SparkSession, output: str, compact_every: int = C
             sheets, records = _split(batch)
             problems = sheet_validation(sheets, records).cache()
             rejected = rejected_files(problems)
-            _append(problems, batch_id, f"{output}/problems")
-            _append(rejected, batch_id, f"{output}/rejected")
+            append_tagged(problems, batch_id, f"{output}/problems")
+            append_tagged(rejected, batch_id, f"{output}/rejected")
             valid = sheets.join(rejected.select("sheet_id"), "sheet_id", "left_anti").select(*FILE_COLUMNS)
             candidates = valid
-            if _exists(spark, files_log):
+            if path_exists(spark, files_log):
                 known = spark.read.parquet(files_log).select(*FILE_COLUMNS)
                 best = _winners(known.unionByName(valid))
                 candidates = valid.join(best.select("sheet_id"), "sheet_id", "left_semi")
@@ -86,7 +86,7 @@ def sheet_ingest_writer(spark: SparkSession, output: str, compact_every: int = C
             facts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
                 "batch_id"
             ).parquet(facts_log)
-            _append(valid, batch_id, files_log)
+            append_tagged(valid, batch_id, files_log)
             problems.unpersist()
         finally:
             batch.unpersist()
@@ -151,11 +151,11 @@ def start_sheet_arrivals(stream: DataFrame, output: str, checkpoint: str) -> Str
                 F.count("bad").alias("rejected"),
                 F.coalesce(F.sum("facts"), F.lit(0)).cast("long").alias("facts"),
             )
-            _append(daily, batch_id, output)
+            append_tagged(daily, batch_id, output)
         finally:
             batch.unpersist()
 
-    return _start(stream, checkpoint, step)
+    return start_available_now(stream, checkpoint, step)
 
 
 def arrivals_per_day(spark: SparkSession, output: str) -> DataFrame:
