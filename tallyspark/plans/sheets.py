@@ -203,8 +203,16 @@ def _series_arrays(records: DataFrame, layout: SheetLayout) -> DataFrame:
 def _body_series_cells(records: DataFrame, layout: SheetLayout) -> DataFrame:
     """Body cells in series columns, with their series attributes."""
     body = body_records(records, layout).join(_series_arrays(records, layout), "sheet_id")
+    # The date label is parsed once per record, before the record is
+    # exploded into its series cells.
     exploded = body.select(
-        "sheet_id", "record_no", "date_text", "cells", "first_body", F.explode("series").alias("s")
+        "sheet_id",
+        "record_no",
+        "date_text",
+        parse_date_label(F.col("date_text")).alias("bill_date"),
+        "cells",
+        "first_body",
+        F.explode("series").alias("s"),
     )
     on_first = F.col("record_no") == F.col("first_body")
     return exploded.select(
@@ -212,6 +220,7 @@ def _body_series_cells(records: DataFrame, layout: SheetLayout) -> DataFrame:
         "record_no",
         F.col("s.col_idx").alias("col_idx"),
         "date_text",
+        "bill_date",
         null_if_token(F.get(F.col("cells"), F.col("s.col_idx"))).alias("cell"),
         F.col("s.segment").alias("segment"),
         F.col("s.period").alias("period"),
@@ -316,7 +325,7 @@ def normalize(records: DataFrame, rejected: DataFrame | None = None, layout: She
         "sheet_id",
         "record_no",
         "col_idx",
-        parse_date_label(F.col("date_text")).alias("bill_date"),
+        "bill_date",
         "segment",
         "period",
         "bill_type",
