@@ -43,6 +43,9 @@ class SheetLayout:
     first_body_record: int = 7
     first_series_cell: int = 2
     date_cell: int = 0
+    # Leading untyped columns take the sheet's last type on body records
+    # after the first one; False leaves them untyped.
+    wrap_fill: bool = True
 
 
 LAYOUT = SheetLayout()
@@ -214,7 +217,7 @@ def _body_series_cells(records: DataFrame, layout: SheetLayout) -> DataFrame:
         "first_body",
         F.explode("series").alias("s"),
     )
-    on_first = F.col("record_no") == F.col("first_body")
+    on_first = F.lit(True) if not layout.wrap_fill else F.col("record_no") == F.col("first_body")
     return exploded.select(
         "sheet_id",
         "record_no",

@@ -85,6 +85,26 @@ def test_wrap_around_fill(spark):
     assert period == [("P1", 2.0), ("P2", 30.0)]
 
 
+def test_wrap_fill_can_be_turned_off(spark):
+    from tallyspark.plans.sheets import SheetLayout
+
+    sheets, records = sheet_frames(spark, [WRAP])
+    filled = {(r.record_no, r.col_idx): r.bill_type for r in forward_fill_type(records, SheetLayout(wrap_fill=False)).collect()}
+    assert filled == {(7, 2): None, (7, 3): "Market", (8, 2): None, (8, 3): "Market"}
+
+
+def test_strict_report_stops_on_rejected_files(spark):
+    from tallyspark.plans.reports import InvalidSheetsError, write_billing_report
+    from tallyspark.session import run_folder
+
+    sheets, records = sheet_frames(spark, [GOLDEN, GOLDEN + "\nTotal,,1,2,3,4,5,6"])
+    dest = run_folder(spark, "test_strict")
+    with pytest.raises(InvalidSheetsError):
+        write_billing_report(spark, sheets, records, dest, on_invalid="raise")
+    manifest = write_billing_report(spark, sheets, records, dest)
+    assert {r.table_name: r.row_count for r in manifest.collect()}["facts"] == 14
+
+
 def test_validation_rejects_bad_files(spark):
     bad_amount = GOLDEN.replace("-6", "1,000.50".replace(",", ";")).replace(";", ",")
     footer = GOLDEN + "\nTotal,,90,80,4,0,15,5"
