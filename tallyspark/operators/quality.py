@@ -88,16 +88,23 @@ def late_facts(facts: DataFrame, max_delay_days: int = DEFAULT_MAX_DELAY_DAYS) -
 def fact_column_profile(facts: DataFrame) -> DataFrame:
     """(column_name, rows, nulls, distinct_values) for every fact column.
 
-    NaN is a value, not a null, and all NaNs count as one distinct value."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in FACT_COLUMNS:
-        aggs.append(F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"n_{c}"))
-        aggs.append(F.countDistinct(F.col(c)).alias(f"d_{c}"))
-    wide = facts.agg(*aggs)
-    entries = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("nulls"), F.col(f"d_{c}").alias("distinct_values")) for c in FACT_COLUMNS]
-    )
-    return wide.select("rows", F.inline(entries)).select("column_name", "rows", "nulls", "distinct_values")
+    NaN is a value, not a null, and all NaNs count as one distinct value.
+    Each column is profiled by its own single-distinct aggregation over a
+    one-column scan; the eight are unioned.  One aggregation with eight
+    distinct counts would copy every row eight times before shuffling.
+    """
+    parts = [
+        facts.select(c).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(F.col(c).isNull(), F.lit(1))).alias("nulls"),
+            F.countDistinct(F.col(c)).alias("distinct_values"),
+        ).select(F.lit(c).alias("column_name"), "rows", "nulls", "distinct_values")
+        for c in FACT_COLUMNS
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _canonical(c: F.Column) -> F.Column:
