@@ -46,13 +46,8 @@ def group_values(facts: DataFrame, keys: Sequence[tuple[str, str]], value: str =
     return out
 
 
-def moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """count, mean, min, max, var, std, sem, skew, kurt per group of (keys, v).
-
-    Undefined statistics are null: var, std and sem for one value, skew below
-    three values, kurt below four.  A constant group has skew and kurt 0.
-    """
-    agg = values.groupBy(*keys).agg(
+def _moment_aggregates() -> list:
+    return [
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.min("v").alias("min"),
@@ -61,7 +56,10 @@ def moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.stddev_samp("v").alias("std"),
         F.skewness("v").alias("_g1"),
         F.kurtosis("v").alias("_g2"),
-    )
+    ]
+
+
+def _finish_moments(agg: DataFrame) -> DataFrame:
     n = F.col("count").cast("double")
     constant = F.col("min") == F.col("max")
     sem = F.when(F.col("count") > 1, F.col("std") / F.sqrt(n))
@@ -78,6 +76,15 @@ def moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return agg.withColumn("sem", sem).withColumn("skew", skew).withColumn("kurt", kurt).drop("_g1", "_g2")
 
 
+def moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """count, mean, min, max, var, std, sem, skew, kurt per group of (keys, v).
+
+    Undefined statistics are null: var, std and sem for one value, skew below
+    three values, kurt below four.  A constant group has skew and kurt 0.
+    """
+    return _finish_moments(values.groupBy(*keys).agg(*_moment_aggregates()))
+
+
 # Largest group for which the single-task exact aggregate is used: its
 # buffer holds at most this many distinct values of one group.
 IN_TASK_GROUP_LIMIT = 1_000_000
@@ -104,8 +111,7 @@ def exact_quantiles(
     """
     keys = list(keys)
     if method == "auto":
-        largest = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-        method = "in_task" if largest <= IN_TASK_GROUP_LIMIT else "ranked"
+        method = choose_quantile_method(values, keys)
     if method == "in_task":
         return _in_task_quantiles(values, keys, probs)
     if method != "ranked":
@@ -169,6 +175,13 @@ def exact_quantiles(
     return by_rank.select(*keys, F.inline(F.transform(ps, interpolate)))
 
 
+def choose_quantile_method(values: DataFrame, keys: Sequence[str]) -> str:
+    """"in_task" when the largest group holds at most IN_TASK_GROUP_LIMIT
+    values, else "ranked"; one partial aggregation measures it."""
+    largest = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    return "in_task" if largest <= IN_TASK_GROUP_LIMIT else "ranked"
+
+
 def _in_task_quantiles(values: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
     ps = [float(p) for p in probs]
     q = values.groupBy(*keys).agg(F.percentile("v", ps).alias("q"))
@@ -176,17 +189,29 @@ def _in_task_quantiles(values: DataFrame, keys: list[str], probs: Sequence[float
     return q.select(*keys, F.inline(entries))
 
 
-def _wide_quantiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    q = exact_quantiles(values, keys, QUARTILES)
+def _wide_quantiles(values: DataFrame, keys: Sequence[str], method: str = "auto") -> DataFrame:
+    q = exact_quantiles(values, keys, QUARTILES, method=method)
     return q.groupBy(*keys).agg(
         *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name) for p, name in zip(QUARTILES, QUARTILE_COLUMNS)]
     )
 
 
-def describe_statistics(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The twelve report statistics per group of (keys, v), in report order."""
+def describe_statistics(values: DataFrame, keys: Sequence[str], method: str = "auto") -> DataFrame:
+    """The twelve report statistics per group of (keys, v), in report order.
+
+    With the in-task method, moments and quartiles come from one
+    aggregation; with the ranked method the quartiles are computed apart
+    and joined to the moments by group."""
     keys = list(keys)
-    table = moments(values, keys).join(_wide_quantiles(values, keys), keys, "left")
+    if method == "auto":
+        method = choose_quantile_method(values, keys)
+    if method == "in_task":
+        agg = values.groupBy(*keys).agg(*_moment_aggregates(), F.percentile("v", list(QUARTILES)).alias("_q"))
+        table = _finish_moments(agg)
+        for i, name in enumerate(QUARTILE_COLUMNS):
+            table = table.withColumn(name, F.col("_q")[i])
+    else:
+        table = moments(values, keys).join(_wide_quantiles(values, keys, method), keys, "left")
     return table.select(*keys, *STAT_COLUMNS).orderBy(*keys)
 
 

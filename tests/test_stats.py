@@ -35,14 +35,15 @@ def test_guards_and_corrections(spark):
     assert got["flat"]["skew"] == 0.0 and got["flat"]["kurt"] == 0.0 and got["flat"]["var"] == 0.0
 
 
-def test_statistics_match_pandas(spark):
+@pytest.mark.parametrize("method", ["in_task", "ranked"])
+def test_statistics_match_pandas(spark, method):
     rng = random.Random(5)
     groups = {
         "hot": [round(rng.gauss(100, 40), 2) for _ in range(3000)] + [7.0] * 500,
         "small": [round(rng.uniform(-5, 5), 2) for _ in range(17)],
         "neg": [-1.0, -1.0, -3.5, 0.0, 2.25, -0.0],
     }
-    got = by_group(describe_statistics(values_frame(spark, groups), ["g"]))
+    got = by_group(describe_statistics(values_frame(spark, groups), ["g"], method=method))
     for g, vs in groups.items():
         s = pd.Series(vs)
         row = got[g]
