@@ -139,3 +139,8 @@ def test_sheet_ingest_snapshots_keep_the_master(spark, data_root):
     got = ss.master_facts(spark, out)
     expected = sheet_current_facts(sheets_df, records)
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+    from tallyspark.plans.sheets import sheet_validation
+
+    listed = ss.rejected_deliveries(spark, out)
+    problems = sheet_validation(sheets_df, records)
+    assert listed.exceptAll(problems).count() == 0 and problems.exceptAll(listed).count() == 0
