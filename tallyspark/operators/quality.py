@@ -114,12 +114,17 @@ def _canonical(c: F.Column) -> F.Column:
 def label_variants(facts: DataFrame) -> DataFrame:
     """Raw label values that differ from another only by case or surrounding
     white space, per label column, with their row counts."""
-    stacked = facts.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in LABEL_COLUMNS])
-        )
-    ).filter(F.col("raw_value").isNotNull())
-    counts = stacked.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+    # One aggregation per label column over a one-column scan, unioned.
+    per_column = [
+        facts.filter(F.col(c).isNotNull())
+        .groupBy(F.col(c).alias("raw_value"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(c).alias("column_name"), "raw_value", "rows")
+        for c in LABEL_COLUMNS
+    ]
+    counts = per_column[0]
+    for part in per_column[1:]:
+        counts = counts.unionByName(part)
     counts = counts.withColumn("canonical", _canonical(F.col("raw_value")))
     variants = F.count(F.lit(1)).over(Window.partitionBy("column_name", "canonical"))
     return (
