@@ -157,3 +157,18 @@ def test_sigma_clipping_with_small_pages(spark, monkeypatch):
         assert (got[g].kept, got[g].rounds) == (kept, rounds)
         assert got[g].mean == pytest.approx(mean, rel=1e-9)
         assert got[g].std == pytest.approx(std, rel=1e-9)
+
+
+def test_sigma_clipping_on_real_values_with_small_pages(spark, facts, monkeypatch):
+    from tallyspark.operators import stats
+
+    monkeypatch.setattr(stats, "PAGE_ROWS", 2000)
+    got = {r.Segment: r for r in stats.sigma_clipped_means(group_values(facts, stats.SEGMENT), ["Segment"]).collect()}
+    pdf = usable_pdf(facts)
+    pdf = pdf[pdf.segment.notna()]
+    for seg, part in pdf.groupby("segment"):
+        kept, mean, std, rounds = brute_sigma_clip(part.value.to_list())
+        r = got[seg]
+        assert (r.kept, r.rounds) == (kept, rounds), seg
+        assert r.mean == pytest.approx(mean, rel=1e-9)
+        assert (r.std is None and std is None) or r.std == pytest.approx(std, rel=1e-9)
