@@ -117,3 +117,15 @@ def test_wide_export_reads_back_as_the_same_cells(spark, facts):
     # Amounts travel as their shortest decimal text, so each cell reads back exactly.
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_stopped_run_stays_invisible(spark, facts):
+    from tallyspark.sources.sinks import write_table
+
+    dest = run_folder(spark, "test_stopped")
+    write_facts_report(spark, facts, dest)
+    before = read_report_table(spark, dest, "country").count()
+    # A later run that stopped after its first table: no manifest was written.
+    write_table(billings_by_country(facts.filter("segment = 'Retail'")), f"{dest}/country")
+    assert len(committed_versions(spark, f"{dest}/country")) == 2
+    assert read_report_table(spark, dest, "country").count() == before
