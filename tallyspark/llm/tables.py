@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Largest estimated size of a join side that is sent to every executor.
@@ -13,11 +13,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def join_measured(big: DataFrame, small: DataFrame, on, how: str, row_bytes: int) -> DataFrame:
-    """Join, broadcasting `small` only if its counted rows fit in BROADCAST_BYTES.
+def join_measured(big: DataFrame, small: DataFrame, on, how: str, row_bytes: int | Column) -> DataFrame:
+    """Join, broadcasting `small` only if its measured size fits in BROADCAST_BYTES.
 
-    `small` should be a written table, so that counting it is cheap.  A larger
-    side is shuffled, and adaptive execution splits its skewed partitions.
+    row_bytes is the size of a row, or a column that holds it.  `small` should
+    be a written table, so that measuring it is cheap.  A larger side is
+    shuffled, and adaptive execution splits its skewed partitions.
     """
-    fits = small.count() * row_bytes <= BROADCAST_BYTES
+    size = F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes
+    fits = (small.agg(F.sum(size.cast("long"))).first()[0] or 0) <= BROADCAST_BYTES
     return big.join(F.broadcast(small) if fits else small, on, how)
