@@ -8,6 +8,7 @@ stage that fails can be run again from the last table written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.llm.byte_bpe import encode_documents
 from tallyspark.llm.near_duplicates import keep_one_of_each
@@ -28,7 +29,8 @@ def quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataF
 
 def lines(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that occur earlier; those that have no words left are dropped."""
-    return remove_repeated_lines(documents).where(count_words() > 0)
+    left = remove_repeated_lines(documents).where(count_words() > 0)
+    return left.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

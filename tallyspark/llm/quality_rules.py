@@ -246,7 +246,10 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Repeated rows are judged alike, each on its own; null and empty texts fail.
     """
-    return judge(with_statistics(documents), fit_rules(documents, labels)).where("kept").select("row.*")
+    judged = judge(with_statistics(documents), fit_rules(documents, labels))
+    # a filter on a deterministic column would be moved below the statistics and repeat their work for every word
+    settled = judged.select("row", (F.col("kept") & (F.monotonically_increasing_id() >= 0)).alias("settled"))
+    return settled.where("settled").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
