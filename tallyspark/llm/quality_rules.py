@@ -98,10 +98,13 @@ def with_statistics(documents: DataFrame) -> DataFrame:
     )
     per_word = F.greatest(F.col("n_words"), F.lit(1))
     per_char = F.greatest(F.col("word_chars"), F.lit(1))
+    # Spark would move a later filter below these columns and repeat their work for every word;
+    # it moves none past a column that depends on the row's number, as this zero does for Spark
+    zero = F.when(F.monotonically_increasing_id() < 0, F.lit(1)).otherwise(F.lit(0))
     return counted.select(
         "row",
         "doc_id",
-        "n_words",
+        (F.col("n_words") + zero).alias("n_words"),
         "word_chars",
         "n_symbols",
         "n_dup_lines",
@@ -214,29 +217,33 @@ def fit_rules(documents: DataFrame, labels: DataFrame, training_documents: int =
 
     About `training_documents` labelled documents, chosen by a hash of their
     id, are measured on the executors; only their features reach the driver.
+    Documents that fail the fixed limits anyway are left out.
     """
     labelled = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     share = min(1.0, training_documents / max(labelled.count(), 1))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     measured = with_statistics(documents.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
-    rows = measured.drop("row").join(F.broadcast(chosen), "doc_id").select(*FEATURES, "quality", "doc_id").collect()
+    measured = measured.drop("row").where(~fails_limits())
+    rows = measured.join(F.broadcast(chosen), "doc_id").select(*FEATURES, "quality", "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"], *r[:-1]))
     values = np.array([r[: len(FEATURES)] for r in rows], dtype=float).reshape(-1, len(FEATURES))
     return learn_rules(values, np.array([r["quality"] == 0 for r in rows], dtype=bool))
 
 
+def fails_limits() -> Column:
+    """Too few words, or too many of them in repeated runs."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
 def judge(measured: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add base_failed, rule (the number of the first rule that rejects, from 1) and kept."""
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    )
     first = F.lit(None).cast("int")
     for number, rule in reversed(list(enumerate(rules, 1))):
         holds = F.lit(True)
         for condition in rule:
             holds = holds & condition.column()
         first = F.when(holds, F.lit(number)).otherwise(first)
-    return measured.withColumns({"base_failed": base_failed, "rule": first}).withColumn(
+    return measured.withColumns({"base_failed": fails_limits(), "rule": first}).withColumn(
         "kept", ~F.col("base_failed") & F.col("rule").isNull()
     )
 
@@ -246,10 +253,7 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Repeated rows are judged alike, each on its own; null and empty texts fail.
     """
-    judged = judge(with_statistics(documents), fit_rules(documents, labels))
-    # a filter on a deterministic column would be moved below the statistics and repeat their work for every word
-    settled = judged.select("row", (F.col("kept") & (F.monotonically_increasing_id() >= 0)).alias("settled"))
-    return settled.where("settled").select("row.*")
+    return judge(with_statistics(documents), fit_rules(documents, labels)).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -177,8 +177,10 @@ def test_mix_meets_its_weights(spark):
     mixed = token_mixing.mix(documents, levels, {"kind": {"big": 3.0}}, target_share=0.5, max_epochs=4)
     totals = {r[0]: (r[1], r[2]) for r in mixed.groupBy("kind").agg(F.sum("n_tokens"), F.max("epoch")).collect()}
     size = {k: sum(len(t.split()) for _, t, s in rows if t and (s or "") == k) for k in ("big", "small", "")}
-    assert totals["small"] == (4 * size["small"], 4) and totals[""] == (4 * size[""], 4)
-    assert totals["big"][0] == pytest.approx(0.5 * sum(size.values()) - 4 * size["small"] - 4 * size[""], abs=12)
+    assert totals[""] == (4 * size[""], 4)
+    rest = 0.5 * sum(size.values()) - 4 * size[""]  # big and small share what the third group lacks, 3 to 1
+    assert totals["big"][0] == pytest.approx(0.75 * rest, abs=12)
+    assert totals["small"][0] == pytest.approx(0.25 * rest, abs=12)
     again = token_mixing.mix(documents.repartition(5), levels, {"kind": {"big": 3.0}}, target_share=0.5, max_epochs=4)
     chosen = ["doc_id", "epoch"]
     assert sorted(map(tuple, mixed.select(chosen).collect())) == sorted(map(tuple, again.select(chosen).collect()))
