@@ -48,15 +48,18 @@ def since_filter(facts: DataFrame, since: str | _dt.datetime = DEFAULT_SINCE, da
     return facts.filter(F.col(date) >= since_literal(since))
 
 
-def current_facts(facts: DataFrame) -> DataFrame:
+def current_facts(facts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per fact_id: the version with the greatest loaded_at.
 
+    `columns` names what to keep beside fact_id, by default everything; the
+    other columns are then neither read nor shuffled.
+
     Rows equal in fact_id and loaded_at are copies, so the pick is
     deterministic.  `max_by` aggregates partially on every task before the
     shuffle, so a fact_id with very many versions costs one row per task.
     A restatement with a null or NaN value still replaces the earlier value.
     """
-    others = [c for c in FACT_COLUMNS if c != "fact_id"]
+    others = [c for c in columns or FACT_COLUMNS if c != "fact_id"]
     latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col("loaded_at")).alias("latest")
     return facts.groupBy("fact_id").agg(latest).select("fact_id", *[F.col(f"latest.{c}").alias(c) for c in others])
 
@@ -70,7 +73,7 @@ def upsert_facts(current: DataFrame, batch: DataFrame) -> DataFrame:
     return current_facts(current.select(*FACT_COLUMNS).unionByName(batch.select(*FACT_COLUMNS)))
 
 
-def facts_as_of(facts: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
+def facts_as_of(facts: DataFrame, as_of: str | _dt.datetime, columns: list[str] | None = None) -> DataFrame:
     """The current version of each fact as known at `as_of`: a UTC time, or
     an aware datetime in any zone."""
     t = _as_datetime(as_of)
@@ -78,7 +81,7 @@ def facts_as_of(facts: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
         F.lit(t.year), F.lit(t.month), F.lit(t.day), F.lit(t.hour), F.lit(t.minute),
         F.lit(t.second + t.microsecond / 1e6).cast("decimal(16,6)"), F.lit("UTC"),
     )
-    return current_facts(facts.filter(F.col("loaded_at") <= cutoff))
+    return current_facts(facts.filter(F.col("loaded_at") <= cutoff), columns)
 
 
 def _as_datetime(value: str | _dt.datetime) -> _dt.datetime:

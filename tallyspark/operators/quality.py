@@ -139,10 +139,9 @@ def heavy_subtypes(facts: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     usable facts.  The per-label counts come from a partial aggregation, so
     they are exact and cost one row per label and task."""
     counts = facts.filter(has_value()).groupBy("subtype").agg(F.count(F.lit(1)).alias("facts_estimate"))
-    # The total runs over the aggregated table: one row per subtype label.
-    total = F.sum("facts_estimate").over(Window.partitionBy())
+    total = facts.filter(has_value()).agg(F.count(F.lit(1)).alias("_n"))  # one row
     return (
-        counts.withColumn("_n", total)
+        counts.join(F.broadcast(total))
         .filter(F.col("subtype").isNotNull() & (F.col("facts_estimate") >= F.lit(share) * F.col("_n")))
         .select("subtype", "facts_estimate")
     )

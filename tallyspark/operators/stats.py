@@ -16,7 +16,6 @@ only those slices to read the values at the ranks.
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -85,17 +84,11 @@ def moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _finish_moments(values.groupBy(*keys).agg(*_moment_aggregates()))
 
 
-# Largest group for which the single-task exact aggregate is used: its
-# buffer holds at most this many distinct values of one group.
-IN_TASK_GROUP_LIMIT = 1_000_000
-
-
 def exact_quantiles(
     values: DataFrame,
     keys: Sequence[str],
     probs: Sequence[float],
     slices: int | None = None,
-    method: str = "auto",
 ) -> DataFrame:
     """(keys, p, quantile): exact linear-interpolated quantiles of v.
 
@@ -103,19 +96,10 @@ def exact_quantiles(
     quantile is v[floor r] + (r - floor r)(v[ceil r] - v[floor r]); repeated
     values count each time.
 
-    method "ranked" never gathers a group (see the module docstring);
-    "in_task" uses Spark's exact `percentile`, which keeps a group's
-    distinct values in one task; "auto" first measures the largest group
-    and takes "in_task" only when it holds at most IN_TASK_GROUP_LIMIT
-    values.
+    No group is ever gathered in one task (see the module docstring).  Two
+    equal neighbours give their own value, also when they are infinite.
     """
     keys = list(keys)
-    if method == "auto":
-        method = choose_quantile_method(values, keys)
-    if method == "in_task":
-        return _in_task_quantiles(values, keys, probs)
-    if method != "ranked":
-        raise ValueError(f"unknown quantile method {method!r}")
     spark = values.sparkSession
     slices = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
@@ -169,49 +153,25 @@ def exact_quantiles(
         r = rank(p)
         lo, hi = F.floor(r), F.ceil(r)
         v_lo, v_hi = F.element_at(F.col("at"), lo), F.element_at(F.col("at"), hi)
-        q = F.when(hi == lo, v_lo).otherwise(v_lo + (r - lo) * (v_hi - v_lo))
+        q = F.when((hi == lo) | (v_hi == v_lo), v_lo).otherwise(v_lo + (r - lo) * (v_hi - v_lo))
         return F.struct(p.alias("p"), q.alias("quantile"))
 
     return by_rank.select(*keys, F.inline(F.transform(ps, interpolate)))
 
 
-def choose_quantile_method(values: DataFrame, keys: Sequence[str]) -> str:
-    """"in_task" when the largest group holds at most IN_TASK_GROUP_LIMIT
-    values, else "ranked"; one partial aggregation measures it."""
-    largest = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    return "in_task" if largest <= IN_TASK_GROUP_LIMIT else "ranked"
-
-
-def _in_task_quantiles(values: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
-    ps = [float(p) for p in probs]
-    q = values.groupBy(*keys).agg(F.percentile("v", ps).alias("q"))
-    entries = F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("q").alias("quantile"))
-    return q.select(*keys, F.inline(entries))
-
-
-def _wide_quantiles(values: DataFrame, keys: Sequence[str], method: str = "auto") -> DataFrame:
-    q = exact_quantiles(values, keys, QUARTILES, method=method)
+def _wide_quantiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    q = exact_quantiles(values, keys, QUARTILES)
     return q.groupBy(*keys).agg(
         *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name) for p, name in zip(QUARTILES, QUARTILE_COLUMNS)]
     )
 
 
-def describe_statistics(values: DataFrame, keys: Sequence[str], method: str = "auto") -> DataFrame:
+def describe_statistics(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The twelve report statistics per group of (keys, v), in report order.
 
-    With the in-task method, moments and quartiles come from one
-    aggregation; with the ranked method the quartiles are computed apart
-    and joined to the moments by group."""
+    The quartiles are computed apart and joined to the moments by group."""
     keys = list(keys)
-    if method == "auto":
-        method = choose_quantile_method(values, keys)
-    if method == "in_task":
-        agg = values.groupBy(*keys).agg(*_moment_aggregates(), F.percentile("v", list(QUARTILES)).alias("_q"))
-        table = _finish_moments(agg)
-        for i, name in enumerate(QUARTILE_COLUMNS):
-            table = table.withColumn(name, F.col("_q")[i])
-    else:
-        table = moments(values, keys).join(_wide_quantiles(values, keys, method), keys, "left")
+    table = moments(values, keys).join(_wide_quantiles(values, keys), keys, "left")
     return table.select(*keys, *STAT_COLUMNS).orderBy(*keys)
 
 
@@ -258,170 +218,46 @@ def approx_segment_quartiles(facts: DataFrame, accuracy: int = APPROX_ACCURACY)
     )
 
 
-def _prefix_table(values: DataFrame, keys: list[str], slices: int) -> DataFrame:
-    """Sorted distinct values of every group with running sums, written once.
-
-    Rows are (keys, v, c, shift, pc, px, pxx): x = v - shift (the group's
-    mean, which keeps the sums of squares well conditioned) and pc, px, pxx
-    the count, sum of x and sum of x^2 of all values <= v in the group, so
-    pc is the rank of the value's last copy.  Range slices spread a hot
-    group over many tasks; the table is stored sorted by (keys, v), so
-    Parquet row-group statistics on pc skip most of it in a rank lookup.
-    """
-    shift = values.groupBy(*keys).agg(F.avg("v").alias("shift"))
-    counted = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")).join(shift, keys)
-    counted = counted.withColumn("x", F.col("v") - F.col("shift"))
-    ranged = materialize(
-        counted.repartitionByRange(slices, *[F.col(k) for k in keys], F.col("v")).withColumn(
-            "slice", F.spark_partition_id()
-        ),
-        "clip_ranged",
-    )
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    c, cx, cxx = F.col("c"), F.col("c") * F.col("x"), F.col("c") * F.col("x") * F.col("x")
-    local = ranged.withColumn("lc", F.sum(c).over(in_slice)).withColumn("lx", F.sum(cx).over(in_slice)).withColumn(
-        "lxx", F.sum(cxx).over(in_slice)
-    )
-    totals = ranged.groupBy(*keys, "slice").agg(F.sum(c).alias("tc"), F.sum(cx).alias("tx"), F.sum(cxx).alias("txx"))
-    before = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys,
-        "slice",
-        F.coalesce(F.sum("tc").over(before), F.lit(0)).alias("oc"),
-        F.coalesce(F.sum("tx").over(before), F.lit(0.0)).alias("ox"),
-        F.coalesce(F.sum("txx").over(before), F.lit(0.0)).alias("oxx"),
-    )
-    table = local.join(offsets, [*keys, "slice"]).select(
-        *keys,
-        "v",
-        "c",
-        "shift",
-        (F.col("oc") + F.col("lc")).alias("pc"),
-        (F.col("ox") + F.col("lx")).alias("px"),
-        (F.col("oxx") + F.col("lxx")).alias("pxx"),
-    )
-    return materialize(table.repartitionByRange(slices, *keys, "v").sortWithinPartitions(*keys, "v"), "clip_prefix")
-
-
-PAGE_ROWS = 200_000
-LITERAL_FILTER_GROUPS = 200
-
-
-def _fetch_pages(table: DataFrame, keys: list[str], wanted: dict) -> dict:
-    """For each group g in `wanted` (g -> (lo_c, hi_c)), the rows of the
-    kept interval whose rank pc lies within `m` of either end, where m keeps
-    the whole fetch within PAGE_ROWS rows."""
-    spark = table.sparkSession
-    m = max(100, PAGE_ROWS // (2 * max(len(wanted), 1)))
-
-    def window_for(lo_c, hi_c):
-        return ((F.col("pc") > lo_c) & (F.col("pc") <= lo_c + m)) | ((F.col("pc") > hi_c - m) & (F.col("pc") <= hi_c))
-
-    if len(wanted) <= LITERAL_FILTER_GROUPS:
-        cond = None
-        for g, (lo_c, hi_c) in wanted.items():
-            match = window_for(lo_c, hi_c)
-            for name, value in zip(keys, g):
-                match = match & (F.col(name) == F.lit(value))
-            cond = match if cond is None else cond | match
-        rows = table.filter(cond)
-    else:
-        bdf = spark.createDataFrame([(*g, lo, hi) for g, (lo, hi) in wanted.items()]).toDF(*keys, "lo_c", "hi_c")
-        rows = table.join(F.broadcast(bdf), keys).filter(
-            ((F.col("pc") > F.col("lo_c")) & (F.col("pc") <= F.col("lo_c") + m))
-            | ((F.col("pc") > F.col("hi_c") - m) & (F.col("pc") <= F.col("hi_c")))
-        )
-    pages: dict = {g: [] for g in wanted}
-    for r in rows.select(*keys, "v", "c", "shift", "pc", "px", "pxx").collect():
-        g = tuple(r[k_] for k_ in keys)
-        pages[g].append((r["v"], r["c"], r["pc"], r["px"], r["pxx"], r["shift"]))
-    out = {}
-    for g, rows_g in pages.items():
-        rows_g.sort()
-        lo_c, hi_c = wanted[g]
-        gap = lo_c + m < hi_c - m
-        low = [x for x in rows_g if x[2] <= lo_c + m] if gap else rows_g
-        high = [x for x in rows_g if x[2] > hi_c - m] if gap else rows_g
-        out[g] = {"low": low, "high": high, "gap": gap}
-    return out
-
-
-def _clip_round(st: dict, page: dict, k: float):
-    """One clipping round from a page, or None when a bound leaves the page."""
-    n = st["hi_c"] - st["lo_c"]
-    sx, sxx = st["hi_x"] - st["lo_x"], st["hi_xx"] - st["lo_xx"]
-    mean = st["shift"] + sx / n
-    std = max((sxx - sx * sx / n) / (n - 1), 0.0) ** 0.5
-    lo, hi = max(st["lo"], mean - k * std), min(st["hi"], mean + k * std)
-    low, high = page["low"], page["high"]
-    i = bisect_left([x[0] for x in low], lo)
-    j = bisect_right([x[0] for x in high], hi) - 1
-    if page["gap"] and (i >= len(low) or j < 0):
-        return None
-    nxt = dict(st, lo=lo, hi=hi)
-    if i >= len(low) or j < 0 or low[i][0] > high[j][0]:
-        nxt.update(lo_c=st["hi_c"], lo_x=st["hi_x"], lo_xx=st["hi_xx"])
-        page.update(low=[], high=[])
-    else:
-        v, c, pc, px, pxx, shift = low[i]
-        x = v - shift
-        nxt.update(lo_c=pc - c, lo_x=px - c * x, lo_xx=pxx - c * x * x)
-        v, c, pc, px, pxx, shift = high[j]
-        nxt.update(hi_c=pc, hi_x=px, hi_xx=pxx)
-        page.update(low=low[i:], high=high[: j + 1])
-    kept = nxt["hi_c"] - nxt["lo_c"]
-    removed = kept < n
-    nxt["rounds"] = st["rounds"] + (1 if removed else 0)
-    nxt["active"] = removed and kept >= 2
-    return nxt
-
-
-def sigma_clipped_means(values: DataFrame, keys: Sequence[str], k: float = 3.0, slices: int | None = None) -> DataFrame:
+def sigma_clipped_means(values: DataFrame, keys: Sequence[str], k: float = 3.0) -> DataFrame:
     """Mean and sample std per group after repeated k-sigma clipping.
 
     Each round keeps the values within k standard deviations of the mean of
     the values kept so far; a group stops when a round removes nothing or
-    fewer than two values remain.  The kept values are always an interval
-    of the sorted values, so a round only needs the running sums at its two
-    new ends.  One pass writes the sorted distinct values with running sums;
-    then each Spark job fetches, for every active group, a bounded page of
-    rows next to both ends of its kept interval (at most PAGE_ROWS rows in
-    all), and the driver applies as many rounds as the pages can resolve,
-    keeping one row of state per group.
+    fewer than two values remain.  A round is one grouped aggregation of the
+    values inside each open group's interval, whatever the size of the group
+    or of the cut.  The state is a table with a row per group; only the number
+    of open groups reaches the driver.
     """
     keys = list(keys)
-    spark = values.sparkSession
-    slices = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    table = _prefix_table(values, keys, slices)
-    ends = table.groupBy(*keys).agg(F.max_by(F.struct("pc", "px", "pxx", "shift"), F.col("v")).alias("e")).collect()
-    state = {}
-    for r in ends:
-        e = r["e"]
-        state[tuple(r[k_] for k_ in keys)] = {
-            "lo_c": 0, "lo_x": 0.0, "lo_xx": 0.0, "hi_c": e["pc"], "hi_x": e["px"], "hi_xx": e["pxx"],
-            "shift": e["shift"], "lo": float("-inf"), "hi": float("inf"), "rounds": 0, "active": e["pc"] >= 2,
-        }
-    pages: dict = {}
-    while any(st["active"] for st in state.values()):
-        need = {g: (st["lo_c"], st["hi_c"]) for g, st in state.items() if st["active"] and g not in pages}
-        if need:
-            pages.update(_fetch_pages(table, keys, need))
-        for g in [g for g, st in state.items() if st["active"]]:
-            while state[g]["active"]:
-                nxt = _clip_round(state[g], pages[g], k)
-                if nxt is None:
-                    del pages[g]
-                    break
-                state[g] = nxt
-    out = []
-    for g, st in state.items():
-        n = st["hi_c"] - st["lo_c"]
-        sx, sxx = st["hi_x"] - st["lo_x"], st["hi_xx"] - st["lo_xx"]
-        mean = st["shift"] + sx / n if n > 0 else None
-        std = max((sxx - sx * sx / n) / (n - 1), 0.0) ** 0.5 if n > 1 else None
-        out.append((*g, n, mean, std, st["rounds"]))
-    key_types = ", ".join(f"`{k_}` string" for k_ in keys)
-    return spark.createDataFrame(out, f"{key_types}, kept long, mean double, std double, rounds int")
+    values = materialize(values.select(*keys, "v"), "clip_values")
+    figures = [F.count("v").alias("n"), F.avg("v").alias("m"), F.stddev_samp("v").alias("s")]
+    is_open = (F.col("kept") >= 2) & (F.col("std") > 0) & ~F.isnan("std")
+    state = values.groupBy(*keys).agg(*figures).select(
+        *keys, F.col("n").alias("kept"), F.col("m").alias("mean"), F.col("s").alias("std"), F.lit(0).alias("rounds"),
+        F.lit(float("-inf")).alias("lo"), F.lit(float("inf")).alias("hi"),
+    )
+    state = materialize(state.withColumn("open", F.coalesce(is_open, F.lit(False))), "clip_state")
+    while state.filter("open").count():
+        bounds = state.filter("open").select(
+            *keys,
+            F.greatest("lo", F.col("mean") - k * F.col("std")).alias("new_lo"),
+            F.least("hi", F.col("mean") + k * F.col("std")).alias("new_hi"),
+        )
+        inside = values.join(bounds, keys).filter((F.col("v") >= F.col("new_lo")) & (F.col("v") <= F.col("new_hi")))
+        kept = inside.groupBy(*keys, "new_lo", "new_hi").agg(*figures)
+        removed = F.col("open") & (F.col("n") < F.col("kept"))
+        state = state.join(kept, keys, "left").withColumn("removed", F.coalesce(removed, F.lit(False)))
+
+        def updated(new: str, old: str) -> F.Column:
+            return F.when(F.col("removed"), F.col(new)).otherwise(F.col(old)).alias(old)
+
+        state = state.select(
+            *keys, updated("n", "kept"), updated("m", "mean"), updated("s", "std"), updated("new_lo", "lo"), updated("new_hi", "hi"),
+            (F.col("rounds") + F.col("removed").cast("int")).alias("rounds"), "removed",
+        )
+        state = state.withColumn("open", F.col("removed") & F.coalesce(is_open, F.lit(False))).drop("removed")
+        state = materialize(state, "clip_state")
+    return state.select(*keys, "kept", "mean", "std", "rounds")
 
 
 # ---------------------------------------------------------------- jobs
@@ -434,7 +270,7 @@ def current_segment_statistics_job(spark: SparkSession, tables_dir: str) -> Data
     # The upsert is a full shuffle of the feed; write its (segment, value)
     # once so the moment and quantile branches read the result instead of
     # repeating it.
-    current = current_facts(read_billing_facts(spark, tables_dir)).select("segment", "value")
+    current = current_facts(read_billing_facts(spark, tables_dir), ["segment", "value"]).select("segment", "value")
     return segment_statistics(materialize(current, "current_values"))
 
 

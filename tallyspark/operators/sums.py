@@ -164,15 +164,17 @@ def format_euro_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_billings_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return billings_by_country(current_facts(read_billing_facts(spark, tables_dir)))
+    return billings_by_country(current_facts(read_billing_facts(spark, tables_dir), ["subtype", "value"]))
 
 
 def current_market_billings_by_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market_billings_by_period(current_facts(read_billing_facts(spark, tables_dir)))
+    return market_billings_by_period(
+        current_facts(read_billing_facts(spark, tables_dir), ["bill_date", "period", "bill_type", "value"])
+    )
 
 
 def billings_as_of_job(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return billings_by_country(facts_as_of(read_billing_facts(spark, tables_dir), as_of))
+    return billings_by_country(facts_as_of(read_billing_facts(spark, tables_dir), as_of, ["subtype", "value"]))
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests

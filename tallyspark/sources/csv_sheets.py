@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-QUOTED = r'"([^"]|"")*"'
-FIELD = r'("(?:[^"]|"")*"|[^,]*)(?:,|$)'
+# Possessive runs: the matcher never steps back, so long quoted cells take no stack.
+QUOTED = r'"(?:[^"]++|"")*+"'
+FIELD = r'("(?:[^"]++|"")*+"|[^,]*+)(?:,|$)'
 
 
 def _field_count(line: F.Column) -> F.Column:

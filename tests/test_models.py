@@ -144,10 +144,7 @@ def test_outlier_scores_flag_planted_values(spark, facts):
     assert score_facts(model, planted).first().is_outlier
 
 
-def test_sigma_clipping_with_small_pages(spark, monkeypatch):
-    from tallyspark.operators import stats
-
-    monkeypatch.setattr(stats, "PAGE_ROWS", 400)
+def test_sigma_clipping_of_a_long_tail(spark):
     rng = random.Random(9)
     heavy = [rng.lognormvariate(0, 1.2) for _ in range(3000)]
     rows = [("heavy", v) for v in heavy] + [("tiny", 1.0), ("tiny", 2.0), ("tiny", 50.0)]
@@ -159,10 +156,17 @@ def test_sigma_clipping_with_small_pages(spark, monkeypatch):
         assert got[g].std == pytest.approx(std, rel=1e-9)
 
 
-def test_sigma_clipping_on_real_values_with_small_pages(spark, facts, monkeypatch):
+def test_one_round_may_cut_a_hundred_thousand_values(spark):
+    # 110,000 far values in 3 million: one round removes them all from one end
+    near, far = 3_000_000, 110_000
+    ids = spark.range(near + far).select(F.lit("g").alias("g"), F.when(F.col("id") < near, F.col("id") % 7).otherwise(1000.0).alias("v"))
+    r = sigma_clipped_means(ids, ["g"]).first()
+    assert (r.kept, r.rounds) == (near, 1) and r.mean == pytest.approx(3, abs=1e-4)
+
+
+def test_sigma_clipping_on_real_values(spark, facts):
     from tallyspark.operators import stats
 
-    monkeypatch.setattr(stats, "PAGE_ROWS", 2000)
     got = {r.Segment: r for r in stats.sigma_clipped_means(group_values(facts, stats.SEGMENT), ["Segment"]).collect()}
     pdf = usable_pdf(facts)
     pdf = pdf[pdf.segment.notna()]

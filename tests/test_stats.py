@@ -35,15 +35,14 @@ def test_guards_and_corrections(spark):
     assert got["flat"]["skew"] == 0.0 and got["flat"]["kurt"] == 0.0 and got["flat"]["var"] == 0.0
 
 
-@pytest.mark.parametrize("method", ["in_task", "ranked"])
-def test_statistics_match_pandas(spark, method):
+def test_statistics_match_pandas(spark):
     rng = random.Random(5)
     groups = {
         "hot": [round(rng.gauss(100, 40), 2) for _ in range(3000)] + [7.0] * 500,
         "small": [round(rng.uniform(-5, 5), 2) for _ in range(17)],
         "neg": [-1.0, -1.0, -3.5, 0.0, 2.25, -0.0],
     }
-    got = by_group(describe_statistics(values_frame(spark, groups), ["g"], method=method))
+    got = by_group(describe_statistics(values_frame(spark, groups), ["g"]))
     for g, vs in groups.items():
         s = pd.Series(vs)
         row = got[g]
@@ -64,10 +63,9 @@ def test_statistics_match_pandas(spark, method):
         min_size=1,
     ),
     st.integers(1, 9),
-    st.sampled_from(["ranked", "in_task"]),
 )
-def test_exact_quantiles_any_slicing(spark, groups, slices, method):
-    got = exact_quantiles(values_frame(spark, groups), ["g"], DECILES, slices=slices, method=method).collect()
+def test_exact_quantiles_any_slicing(spark, groups, slices):
+    got = exact_quantiles(values_frame(spark, groups), ["g"], DECILES, slices=slices).collect()
     assert len(got) == len(groups) * len(DECILES)
     for r in got:
         expected = float(np.quantile(np.array(groups[r["g"]]), r["p"], method="linear"))
@@ -77,11 +75,11 @@ def test_exact_quantiles_any_slicing(spark, groups, slices, method):
 def test_hot_group_is_split_over_slices(spark):
     rows = [("hot", float(i % 997)) for i in range(20000)] + [("cold", float(i)) for i in range(10)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, ["g"], [0.1, 0.5, 0.99], slices=16, method="ranked").collect()}
+    got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, ["g"], [0.1, 0.5, 0.99], slices=16).collect()}
     hot = np.array([v for g, v in rows if g == "hot"])
     for p in (0.1, 0.5, 0.99):
         assert got[("hot", p)] == pytest.approx(np.quantile(hot, p))
-    plan = exact_quantiles(df, ["g"], [0.5], slices=16, method="ranked")._jdf.queryExecution().executedPlan().toString()
+    plan = exact_quantiles(df, ["g"], [0.5], slices=16)._jdf.queryExecution().executedPlan().toString()
     assert "percentile" not in plan.lower()
 
 
@@ -91,13 +89,7 @@ def test_moments_plan_has_no_python(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_auto_switches_to_ranked_for_large_groups(spark, monkeypatch):
-    from tallyspark.operators import stats
-
-    df = spark.createDataFrame([("a", float(i)) for i in range(50)], "g string, v double")
-    monkeypatch.setattr(stats, "IN_TASK_GROUP_LIMIT", 10)
-    ranked = exact_quantiles(df, ["g"], [0.5])
-    assert "percentile" not in ranked._jdf.queryExecution().executedPlan().toString().lower()
-    assert ranked.first().quantile == 24.5
-    monkeypatch.setattr(stats, "IN_TASK_GROUP_LIMIT", 1000)
-    assert exact_quantiles(df, ["g"], [0.5]).first().quantile == 24.5
+def test_quantiles_of_infinite_values(spark):
+    inf = float("inf")
+    df = spark.createDataFrame([("a", v) for v in (1.0, inf, inf, inf)], "g string, v double")
+    assert exact_quantiles(df, ["g"], [0.5]).first().quantile == inf
