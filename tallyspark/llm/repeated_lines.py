@@ -11,53 +11,108 @@ decides on the others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.tables import join_measured, read_table
+from tallyspark.llm.words import BLOCK, mix, run_hashes
 from tallyspark.session import materialize
 
 MAX_EDITS = 2
 #: Shorter lines, without the white space around them, are left alone.
 MIN_CHARACTERS = 20
-
-
-def segments(length: int) -> list[tuple[int, int]]:
-    """Start and length of the MAX_EDITS + 1 segments of a line."""
-    cuts = [k * length // (MAX_EDITS + 1) for k in range(MAX_EDITS + 2)]
-    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
-
-
-def _key(part: str, length: int, slot: int) -> int:
-    return xxhash.xxh3_64_intdigest(part.encode("utf-8", "surrogatepass"), length * (MAX_EDITS + 1) + slot) - (1 << 63)
-
-
-def segment_keys(line: str) -> list[int]:
-    """Where the line is filed: by its length, and the place and content of each segment."""
-    return [_key(line[at : at + size], len(line), slot) for slot, (at, size) in enumerate(segments(len(line)))]
-
-
-def probe_keys(line: str) -> set[int]:
-    """Where lines of the same length or a little less are filed that may be similar to this one."""
-    found, n = set(), len(line)
-    for less in range(MAX_EDITS + 1):
-        for slot, (at, size) in enumerate(segments(n - less)):
-            # edits before the segment move it by their number at most, and so do those behind it
-            first = max(at - slot, at + less - (MAX_EDITS - slot), 0)
-            last = min(at + slot, at + less + (MAX_EDITS - slot), n - size)
-            found.update(_key(line[k : k + size], n - less, slot) for k in range(first, last + 1))
-    return found
-
-
-def pair_sketch(line: str) -> int:
-    """64 parities of letter pairs; an edit turns four of them at most."""
-    codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
-    pairs = ((codes[:-1] << np.uint64(21)) | codes[1:]) * np.uint64(0x9E3779B97F4A7C15)
-    return int(np.bitwise_xor.reduce(np.uint64(1) << (pairs >> np.uint64(58))).view(np.int64))
+#: Characters after which a text may be cut at the next line break, to be read in parts.
+PIECE = BLOCK // 4
+
+_IS_WHITE = np.array([chr(c).isspace() for c in range(0x3002)])
+
+
+@dataclass
+class Lines:
+    """Lines of some texts, without the white space around them: where they come from and where they stand in `codes`."""
+
+    codes: np.ndarray
+    text: np.ndarray
+    number: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+
+    def pick(self, wanted: np.ndarray) -> Lines:
+        return Lines(self.codes, self.text[wanted], self.number[wanted], self.start[wanted], self.length[wanted])
+
+    def hashes(self) -> np.ndarray:
+        return run_hashes(self.codes, self.start, self.start + self.length)
+
+    def _keys(self, shift: int, less: int, slot: int) -> np.ndarray:
+        """Hash of what stands `shift` behind the place that a segment has in lines `less` characters shorter."""
+        length = np.maximum(self.length - less, 0)
+        cut = slot * length // (MAX_EDITS + 1)
+        size = (slot + 1) * length // (MAX_EDITS + 1) - cut
+        start = self.start + np.clip(cut + shift, 0, self.length - size)
+        return run_hashes(self.codes, start, start + size) ^ mix((length * (MAX_EDITS + 1) + slot).astype(np.uint64))
+
+    def segment_keys(self) -> np.ndarray:
+        """Where each line is filed: by its length, and the place and content of its MAX_EDITS + 1 segments."""
+        return np.stack([self._keys(0, 0, slot) for slot in range(MAX_EDITS + 1)], axis=1)
+
+    def probe_keys(self) -> np.ndarray:
+        """Where lines of the same length or a little less are filed that may be similar to each line."""
+        found = []
+        for less in range(MAX_EDITS + 1):
+            for slot in range(MAX_EDITS + 1):
+                # edits before the segment move it by their number at most, and so do those behind it
+                behind = MAX_EDITS - slot
+                found += [self._keys(shift, less, slot) for shift in range(max(-slot, less - behind), min(slot, less + behind) + 1)]
+        return np.stack(found, axis=1)
+
+    def pair_sketches(self) -> np.ndarray:
+        """64 parities of letter pairs for each line; an edit turns four of them at most."""
+        pairs = mix(self.codes[:-1] * np.uint64(3) + self.codes[1:])
+        parities = np.zeros(len(self.codes), dtype=np.uint64)
+        np.bitwise_xor.accumulate(np.uint64(1) << (pairs >> np.uint64(58)), out=parities[1:])
+        return parities[self.start + self.length - 1] ^ parities[self.start]
+
+
+def _pieces(text: str) -> Iterator[tuple[int, str]]:
+    """The text in pieces of whole lines, each with the number of its first line."""
+    at = number = 0
+    while (end := text.find("\n", at + PIECE)) >= 0:
+        yield number, text[at:end]
+        number += text.count("\n", at, end + 1)
+        at = end + 1
+    yield number, text[at:]
+
+
+def _lay_out(held: list[tuple[int, int, str]]) -> Lines:
+    texts, firsts, pieces = zip(*held)
+    points = np.frombuffer("\n".join(pieces).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    breaks = np.flatnonzero(points == ord("\n"))
+    inside = np.flatnonzero(~_IS_WHITE[np.minimum(points, len(_IS_WHITE) - 1)])
+    begin = np.searchsorted(inside, np.append(0, breaks + 1))
+    end = np.searchsorted(inside, np.append(breaks, len(points)))
+    counts = np.array([piece.count("\n") + 1 for piece in pieces])
+    number = np.arange(len(begin)) - np.repeat(np.cumsum(counts) - counts - np.array(firsts), counts)
+    full = np.flatnonzero(end > begin)
+    start, stop = inside[begin[full]], inside[end[full] - 1] + 1
+    return Lines(mix(points.astype(np.uint64) + np.uint64(1)), np.repeat(np.array(texts), counts)[full], number[full], start, stop - start)
+
+
+def read_lines(texts: pa.Array) -> Iterator[Lines]:
+    """All lines with a letter or other mark, a bounded stretch of text at a time; a null has none."""
+    held, size = [], 0
+    for row, text in enumerate(texts):
+        for first, piece in _pieces(text.as_py() or ""):
+            if held and size + len(piece) >= BLOCK:
+                yield _lay_out(held)
+                held, size = [], 0
+            held.append((row, first, piece))
+            size += len(piece) + 1
+    if held:
+        yield _lay_out(held)
 
 
 def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
@@ -85,43 +140,61 @@ def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
     return bool(states[edits] >> (len(a) - len(b) + edits) & 1)
 
 
-def _lines(text: str | None) -> Iterator[tuple[int, str]]:
-    for number, line in enumerate((text or "").split("\n")):
-        line = line.strip()
-        if len(line) >= MIN_CHARACTERS:
-            yield number, line
+def _long_lines(batch: pa.RecordBatch) -> Iterator[Lines]:
+    for lines in read_lines(batch.column("text")):
+        yield lines.pick(lines.length >= MIN_CHARACTERS)
+
+
+def _signed(values: np.ndarray) -> pa.Array:
+    return pa.array(values.reshape(-1).view(np.int64))
 
 
 def _hashed_lines(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                rows = [(n, xxhash.xxh3_64_intdigest(x.encode("utf-8", "surrogatepass")) - (1 << 63)) for n, x in _lines(text.as_py())]
-                if rows:
-                    numbers, hashes = zip(*rows)
-                    columns = [pa.array([doc_id.as_py()] * len(rows), pa.int64()), pa.array(numbers, pa.int32()), pa.array(hashes, pa.int64())]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "hash"])
+            for lines in _long_lines(batch):
+                columns = [batch.column("doc_id").take(pa.array(lines.text)), pa.array(lines.number, pa.int32()), _signed(lines.hashes())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "hash"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, hash long")
 
 
-def _pick(documents: DataFrame, places: DataFrame, describe, columns: str) -> DataFrame:
-    """Run `describe` on each line named in `places` (doc_id, lines); it yields tuples of `columns`."""
-    names = [c.split()[0] for c in columns.split(",")]
+def _with_places(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """Texts with the numbers of the lines named in `places` (doc_id, lines)."""
+    return join_measured(documents.select("doc_id", "text"), places, "doc_id", "inner", 24 + 4 * F.size("lines"))
+
+
+def _filed_lines(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """Per line in `places`: the keys it is filed under and those it probes, with its sketch and length."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = batch.column("lines")
+            named = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy()) << 32 | wanted.flatten().to_numpy()
+            for lines in _long_lines(batch):
+                lines = lines.pick(np.isin(lines.text << 32 | lines.number, named))
+                doc_ids, sketches = batch.column("doc_id").take(pa.array(lines.text)), lines.pair_sketches()
+                for probe, keys in ((False, lines.segment_keys()), (True, lines.probe_keys())):
+                    each = np.repeat(np.arange(len(keys)), keys.shape[1])
+                    columns = [doc_ids.take(pa.array(each)), pa.array(lines.number[each], pa.int32()), _signed(keys), _signed(sketches[each])]
+                    columns += [pa.array(lines.length[each], pa.int32()), pa.array(np.full(len(each), probe))]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "key", "sketch", "n", "probe"])
+
+    return _with_places(documents, places).mapInArrow(run, "doc_id long, line int, key long, sketch long, n int, probe boolean")
+
+
+def _line_texts(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """The lines named in `places`, without the white space around them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, numbers in zip(batch.column("doc_id"), batch.column("text"), batch.column("lines")):
-                wanted = set(numbers.as_py())
-                rows = [(doc_id.as_py(), n, *r) for n, line in _lines(text.as_py()) if n in wanted for r in describe(line)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "line", *names]).cast(schema)
+                lines = (text.as_py() or "").split("\n")
+                numbers = [n for n in numbers.as_py() if n < len(lines)]  # another row of the document may be shorter
+                columns = [pa.array([doc_id.as_py()] * len(numbers), pa.int64()), pa.array(numbers, pa.int32()), pa.array([lines[n].strip() for n in numbers])]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "content"])
 
-    kinds = {"long": pa.int64(), "boolean": pa.bool_(), "string": pa.string(), "int": pa.int32()}
-    fields = [c.split() for c in columns.split(",")]
-    schema = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), *((name, kinds[kind]) for name, kind in fields)])
-    joined = join_measured(documents.select("doc_id", "text"), places, "doc_id", "inner", 24 + 4 * F.size("lines"))
-    return joined.mapInArrow(run, f"doc_id long, line int, {columns}")
+    return _with_places(documents, places).mapInArrow(run, "doc_id long, line int, content string")
 
 
 def _per_document(places: DataFrame, name: str) -> DataFrame:
@@ -131,12 +204,7 @@ def _per_document(places: DataFrame, name: str) -> DataFrame:
 def _similar_lines(documents: DataFrame, firsts: DataFrame) -> DataFrame:
     """Of the lines in `firsts` (doc_id, line), those that are similar to an earlier one."""
 
-    def file(line: str) -> list[tuple[int, int, int, bool]]:
-        sketch, n = pair_sketch(line), len(line)
-        return [(k, sketch, n, False) for k in segment_keys(line)] + [(k, sketch, n, True) for k in probe_keys(line)]
-
-    keys = _pick(documents, _per_document(firsts, "line-firsts"), file, "key long, sketch long, n int, probe boolean")
-    keys = materialize(keys, "line-keys")
+    keys = materialize(_filed_lines(documents, _per_document(firsts, "line-firsts")), "line-keys")
     filed = keys.where("not probe").select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "line", "sketch", "n")))
     place, other = F.struct("doc_id", "line"), F.struct(F.col("other_doc_id").alias("doc_id"), F.col("other_line").alias("line"))
     close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= 4 * MAX_EDITS
@@ -144,7 +212,7 @@ def _similar_lines(documents: DataFrame, firsts: DataFrame) -> DataFrame:
     met = keys.where("probe").join(filed, "key").where(close & once)
     pairs = materialize(met.select(F.greatest(place, other).alias("later"), F.least(place, other).alias("earlier")).distinct(), "line-pairs")
     ends = pairs.select("later.*").union(pairs.select("earlier.*")).distinct()
-    texts = materialize(_pick(documents, _per_document(ends, "line-ends"), lambda line: [(line,)], "content string"), "line-texts")
+    texts = materialize(_line_texts(documents, _per_document(ends, "line-ends")), "line-texts")
     texts = texts.dropDuplicates(["doc_id", "line"]).select(F.struct("doc_id", "line").alias("place"), "content")
     left, right = texts.select(F.col("place").alias("later"), F.col("content").alias("a")), texts.select(F.col("place").alias("earlier"), F.col("content").alias("b"))
 

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,7 +114,11 @@ def test_edit_distance_and_segments():
         assert repeated_lines.within_edits(a, b) == (edits(a, b) <= 2)
         if edits(a, b) <= 2 and len(b) >= 3:
             short, long = sorted((a, b), key=len)
-            assert repeated_lines.probe_keys(long) & set(repeated_lines.segment_keys(short))
+            (lines,) = repeated_lines.read_lines(pa.array([f"{short}\n{long}"]))
+            filed, probes = lines.segment_keys()[0], lines.probe_keys()[1]
+            assert set(filed.tolist()) & set(probes.tolist())
+            turned = lines.pair_sketches()
+            assert int(turned[0] ^ turned[1]).bit_count() <= 4 * edits(a, b)
 
 
 def test_repeated_lines_equal_brute_force(spark):
