@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
@@ -33,6 +33,8 @@ PERCENT = 75
 FREQUENT_SHINGLES, SEEN_TOGETHER, STRETCH = 500_000, 3, 2_000_000
 #: Independent minima by which similar documents find their first group.
 GROUP_KEYS = 4
+#: Words of 64 bits in the sketch that bounds how many shingles two sets don't share.
+SKETCH_LONGS = 4
 
 
 def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -67,35 +69,46 @@ def _often(held: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
 
-def first_shingles(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The beginning of a set in the common order; similar sets have a common shingle in theirs."""
+def first_shingles(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
+    """The beginning of a set in the common order, and the share of rare shingles in the set.
+
+    Similar sets have a common shingle in their beginnings.
+    """
     n = len(shingles)
     length = n - (PERCENT * n + 99) // 100 + 1
     at = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     often = frequent[at] == shingles if len(frequent) else np.zeros(n, dtype=bool)
     rare, common = shingles[~often], shingles[often]
-    return np.concatenate([rare, common[np.argsort(counts[at[often]], kind="stable")]])[:length]
+    return np.concatenate([rare, common[np.argsort(counts[at[often]], kind="stable")]])[:length], len(rare) / n
+
+
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 256 parts of the hash range holds an odd number of shingles; one shingle more or less turns one bit."""
+    return np.packbits(np.bincount(shingles >> np.uint64(56), minlength=64 * SKETCH_LONGS).astype(np.uint8) & 1).view(np.int64)
 
 
 def _describe(documents: DataFrame) -> DataFrame:
-    """Per document: its set's size and digest, its group keys and its first shingles."""
+    """Per document: its set's size, share of rare shingles and digest, its group keys, sketch and first shingles."""
     order = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, keys, firsts = [], [], [], []
+            sizes, rares, digests, keys, sketches, firsts = [], [], [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), SHINGLE_WORDS)
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 salted = [mix(shingles ^ np.uint64(k + 1)).min().view(np.int64) for k in range(GROUP_KEYS)] if len(shingles) else []
                 keys.append(np.array(salted, dtype=np.int64))
-                firsts.append(first_shingles(shingles, *order.value).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
+                sketches.append(parity_sketch(shingles))
+                first, rare = first_shingles(shingles, *order.value) if len(shingles) else (shingles, 0.0)
+                firsts.append(first.view(np.int64))
+                rares.append(rare)
             longs = pa.list_(pa.int64())
-            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, longs), pa.array(firsts, longs)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n", "digest", "keys", "firsts"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(rares, pa.float64()), pa.array(digests, pa.binary()), *(pa.array(c, longs) for c in (keys, sketches, firsts))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n", "rare", "digest", "keys", "sketch", "firsts"])
 
-    columns = "doc_id long, n long, digest binary, keys array<long>, firsts array<long>"
+    columns = "doc_id long, n long, rare double, digest binary, keys array<long>, sketch array<long>, firsts array<long>"
     return documents.select("doc_id", "text").mapInArrow(run, columns)
 
 
@@ -136,30 +149,38 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     """
     described = materialize(_describe(documents), "similar-described")
     alike = described.where("n > 0").groupBy("digest")
-    distinct = alike.agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("firsts").alias("firsts"))
+    distinct = alike.agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "rare", "keys", "sketch", "firsts")))
     distinct = materialize(distinct, "similar-distinct")
 
-    # groups: a document joins the smallest one with which it shares a minimum, if the two are similar
-    keyed = distinct.select("doc_id", "n", F.posexplode("keys").alias("slot", "key"))
-    heads = keyed.groupBy("slot", "key").agg(F.min(F.struct("doc_id", "n")).alias("head"), F.count("*").alias("members"))
+    # groups: of those that share a minimum, each joins the one with the least text of its own, if the two are similar
+    keyed = distinct.select("doc_id", "n", "rare", F.posexplode("keys").alias("slot", "key"))
+    heads = keyed.groupBy("slot", "key").agg(F.min(F.struct("rare", "doc_id", "n")).alias("head"), F.count("*").alias("members"))
     near = keyed.join(heads.where("members > 1"), ["slot", "key"]).where("doc_id != head.doc_id")
     near = near.withColumn("m", F.col("head.n")).where(_close_sizes("n", "m"))
     grouped = _links(documents, near.select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).distinct())
     groups = materialize(connected_components(grouped), "similar-groups").withColumnRenamed("node", "doc_id")
 
-    # matrix: which shingles each group has, by the size of the documents they come from
-    members = join_measured(distinct.select("doc_id", "n", "firsts"), groups, "doc_id", "left", 32)
-    entries = members.select("doc_id", "n", F.coalesce("component", "doc_id").alias("group"), F.explode("firsts").alias("shingle"))
+    # matrix: which shingles each group has, by the size of the documents they come from, and how early in the common order
+    members = join_measured(distinct.select("doc_id", "n", "sketch", "firsts"), groups, "doc_id", "left", 32)
+    entries = members.select("doc_id", "n", F.coalesce("component", "doc_id").alias("group"), F.posexplode("firsts").alias("at", "shingle"))
     spread = entries.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    entries = materialize(entries.join(spread.select("shingle"), "shingle"), "similar-entries")
-    matrix = entries.select("shingle", F.col("group").alias("other"), F.col("n").alias("m")).distinct()
-    met = entries.join(matrix, "shingle").where((F.col("other") < F.col("group")) & _close_sizes("n", "m"))
-    bounds = met.groupBy("doc_id", "n", "other", "m").agg(F.count("*").alias("shared"))
-    # what two sets can share beyond their first shingles is at most the rest of one of them
-    rest = F.floor((PERCENT * F.greatest("n", "m") + 99) / 100) - 1
-    open_groups = bounds.where((100 + PERCENT) * (F.col("shared") + rest) >= PERCENT * (F.col("n") + F.col("m")))
-    inside = members.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.coalesce("component", "doc_id").alias("other"))
-    opened = open_groups.join(inside, ["other", "m"]).select(F.col("doc_id").alias("a"), "b")
+    before = F.lag("shingle").over(Window.partitionBy("doc_id").orderBy("at"))
+    entries = materialize(entries.join(spread.select("shingle"), "shingle").withColumn("before", before), "similar-entries")
+    always = (F.min("before") == F.max("before")) & (F.count("before") == F.count("*"))
+    matrix = entries.groupBy("shingle", F.col("group").alias("other"), F.col("n").alias("m")).agg(
+        F.min("at").alias("other_at"), F.when(always, F.min("before")).alias("other_before")
+    )
+    # the first shingle that two sets share bounds their overlap: it and all behind it; a later one adds nothing
+    overlap = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("other_at"))
+    enough = (100 + PERCENT) * overlap >= PERCENT * (F.col("n") + F.col("m"))
+    first = F.coalesce(F.col("before") != F.col("other_before"), F.lit(True))
+    met = entries.join(matrix, "shingle").where((F.col("other") < F.col("group")) & _close_sizes("n", "m") & enough & first)
+    open_groups = met.select("doc_id", "other", "m").distinct()
+    opening = open_groups.join(members.select("doc_id", "n", "sketch"), "doc_id")
+    inside = members.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.coalesce("component", "doc_id").alias("other"), F.col("sketch").alias("other_sketch"))
+    differ = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))) for i in range(SKETCH_LONGS))
+    possible = (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("n") + F.col("m"))
+    opened = opening.join(inside, ["other", "m"]).where(possible).select(F.col("doc_id").alias("a"), "b")
     links = grouped.union(_links(documents, opened))
 
     found = connected_components(links)
