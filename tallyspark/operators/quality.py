@@ -107,8 +107,13 @@ def fact_column_profile(facts: DataFrame) -> DataFrame:
     return out
 
 
+def _case_folded(label: str | None) -> str | None:
+    return None if label is None else label.casefold()
+
+
 def _canonical(c: F.Column) -> F.Column:
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    """Without surrounding white space, case folded (`Straße` as `STRASSE`); for distinct labels only."""
+    return F.udf(_case_folded, "string", useArrow=True)(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def label_variants(facts: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ date label in cell 0 and the amounts from cell 2.  Cells are the summed
 values of the current facts per series and calendar day (date labels carry
 no time of day), so a sheet's size is bounded by its days times its
 series, not by the number of facts.
-Series whose label cannot be read back (a segment or period containing
-' - ') and infinite amounts are written to a side table instead.
+Facts without a segment or type, series whose label cannot be read back (a
+segment or period containing ' - ') and infinite amounts are written to a
+side table instead.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ SERIES = ["segment", "period", "bill_type", "subtype"]
 
 def _representable() -> F.Column:
     return (
-        ~F.coalesce(F.col("segment").contains(LABEL_DELIMITER), F.lit(False))
+        F.col("segment").isNotNull()
+        & F.col("bill_type").isNotNull()
+        & ~F.coalesce(F.col("segment").contains(LABEL_DELIMITER), F.lit(False))
         & ~F.coalesce(F.col("period").contains(LABEL_DELIMITER), F.lit(False))
         & (F.abs(F.col("value")) != F.lit(float("inf")))
     )
@@ -36,9 +39,8 @@ def _representable() -> F.Column:
 
 def wide_sheet_records(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """((segment, record_no, cells) of one wide sheet per segment, skipped
-    facts).  Facts are the current version of each fact with a usable value,
-    a segment and a type."""
-    cur = current_facts(facts).filter(has_value() & F.col("segment").isNotNull() & F.col("bill_type").isNotNull())
+    facts).  Facts are the current version of each fact with a usable value."""
+    cur = current_facts(facts).filter(has_value())
     ok = _representable()
     skipped = cur.filter(~ok)
     # Date labels hold days, so cells sum the facts of a series per calendar day.

@@ -243,7 +243,8 @@ def sheet_revision_diff(sheets: DataFrame, records: DataFrame, layout: SheetLayo
         normalize(chosen_records, None, layout)
         .join(per_rev, "sheet_id")
         .groupBy("sheet_name", "revision", "next_revision", *DIFF_KEY)
-        .agg(F.sum("value").alias("amount"))
+        # added in order of size, so that moved cells of equal amounts give equal sums; a key has few cells in one file
+        .agg(F.aggregate(F.array_sort(F.collect_list("value")), F.lit(0.0), lambda total, v: total + v).alias("amount"))
     )
     has_lower = per_rev.filter(F.col("next_revision").isNotNull()).select(
         "sheet_name", F.col("next_revision").alias("revision")

@@ -185,8 +185,12 @@ def unpivot_cells(records: DataFrame, layout: SheetLayout = LAYOUT) -> DataFrame
 
 
 def _series_arrays(records: DataFrame, layout: SheetLayout) -> DataFrame:
-    """Per file: its series as one array ordered by col_idx (bounded by the
-    header width of that file) plus its first body record number."""
+    """Per file: its series as one array ordered by col_idx plus its first
+    body record number.
+
+    The array runs to the file's widest body record: cells past the header
+    have no label and no subtype, and the type to their left.
+    """
     series = sheet_series(records, layout)
     packed = series.groupBy("sheet_id").agg(
         F.array_sort(
@@ -198,9 +202,22 @@ def _series_arrays(records: DataFrame, layout: SheetLayout) -> DataFrame:
     first_body = (
         records.filter(F.col("record_no") >= layout.first_body_record)
         .groupBy("sheet_id")
-        .agg(F.min("record_no").alias("first_body"))
+        .agg(F.min("record_no").alias("first_body"), F.max(F.size("cells")).alias("widest"))
+    )
+    first = layout.first_series_cell
+    end = F.coalesce(F.element_at("series", -1)["col_idx"] + 1, F.lit(first))
+    last_type = F.element_at("series", -1)["bill_type"]
+    none = F.lit(None).cast("string")
+    past = F.transform(
+        F.sequence(end, F.col("widest") - 1),
+        lambda i: F.struct(
+            i.alias("col_idx"), none.alias("segment"), none.alias("period"),
+            last_type.alias("bill_type"), last_type.alias("wrapped_type"), none.alias("subtype"),
+        ),
     )
-    return packed.join(first_body, "sheet_id")
+    known = F.coalesce("series", F.array().cast(packed.schema["series"].dataType))
+    series = F.when(F.col("widest") > end, F.concat(known, past)).otherwise(known)
+    return first_body.join(packed, "sheet_id", "left").select("sheet_id", series.alias("series"), "first_body")
 
 
 def _body_series_cells(records: DataFrame, layout: SheetLayout) -> DataFrame:

@@ -39,6 +39,8 @@ def scratch_root(spark: SparkSession) -> str:
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tallyspark-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -55,12 +57,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{scratch_root(spark)}/tallyspark/{job}/{new_run_id()}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make DataFrame.checkpoint() usable: register spark.checkpoint.dir."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_root(spark))
-
-
 def materialize(df, job: str):
     """Write df once to a fresh table under the scratch root and read it back.
 

@@ -1,8 +1,10 @@
+import datetime as dt
 import glob
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.operators.quality import label_variants
 from tallyspark.operators.stats import segment_statistics
 from tallyspark.operators.sums import billings_by_country, market_billings_by_period
 from tallyspark.plans.exports import export_wide_sheets, wide_sheet_records
@@ -129,3 +131,17 @@ def test_stopped_run_stays_invisible(spark, facts):
     write_table(billings_by_country(facts.filter("segment = 'Retail'")), f"{dest}/country")
     assert len(committed_versions(spark, f"{dest}/country")) == 2
     assert read_report_table(spark, dest, "country").count() == before
+
+
+def test_wide_export_lists_facts_without_segment_or_type(spark):
+    day = dt.datetime(2016, 1, 1)
+    rows = [(1, day, "A", "P1", "Market", "DE", 1.0, day), (2, day, None, "P1", "Market", "DE", 2.0, day), (3, day, "A", "P1", None, "DE", 3.0, day)]
+    columns = "fact_id long, bill_date timestamp_ntz, segment string, period string, bill_type string, subtype string, value double, loaded_at timestamp"
+    _, skipped = wide_sheet_records(spark.createDataFrame(rows, columns))
+    assert {r.fact_id for r in skipped.collect()} == {2, 3}
+
+
+def test_labels_are_compared_case_folded(spark):
+    rows = [("Straße", "P1", "Market", "DE"), ("STRASSE ", "P1", "Market", "DE"), ("Other", "P1", "Market", "DE")]
+    facts = spark.createDataFrame(rows, "segment string, period string, bill_type string, subtype string")
+    assert {(r.canonical, r.raw_value) for r in label_variants(facts).collect()} == {("strasse", "Straße"), ("strasse", "STRASSE ")}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.stats import segment_statistics
 from tallyspark.operators.sums import billings_by_country, market_billings_by_period
-from tallyspark.plans.revisions import redelivered_sheets, sheet_current_facts
+from tallyspark.plans.revisions import redelivered_sheets, sheet_current_facts, sheet_revision_diff
 from tallyspark.plans.sheets import forward_fill_type, normalize_sheets, sheet_series, sheet_validation
 
 # A small invented billing sheet: four preamble records, three header
@@ -116,7 +116,24 @@ def test_validation_rejects_bad_files(spark):
     assert (101, "date") in problems and (102, "label") in problems
     assert (103, "amount") in problems and (104, "layout") in problems
     assert not any(sid == 100 for sid, _ in problems)
-    assert {r.sheet_id for r in normalize_sheets(sheets, records).select("sheet_id").distinct().collect()} <= {100, 105}
+    assert {r.sheet_id for r in normalize_sheets(sheets, records).select("sheet_id").distinct().collect()} == {100, 105}
+
+
+def test_amounts_past_the_header_are_kept(spark):
+    sheets, records = sheet_frames(spark, [WRAP.replace("2,20", "2,20,,300")])
+    facts = normalize_sheets(sheets, records).filter("record_no = 8").orderBy("col_idx").collect()
+    assert [(r.col_idx, r.segment, r.bill_type, r.subtype, r.value) for r in facts] == [
+        (2, "A", "Market", "Total", 2.0),
+        (3, "A", "Market", "Total", 20.0),
+        (5, None, "Market", None, 300.0),
+    ]
+
+
+def test_amounts_in_another_order_are_no_change(spark):
+    sheet = WRAP.replace("A - P1,A - P2", "A - P1,A - P1,A - P1").replace(",,,Market", ",,Market").replace("Total,Total", "Total,Total,Total")
+    texts = [sheet.replace("1,10", cells) for cells in ("0.1,0.2,0.3", "0.3,0.2,0.1", "0.3,0.2,0.4")]
+    diff = sheet_revision_diff(*sheet_frames(spark, texts, revisions=[1, 2, 3])).collect()
+    assert [(r.revision, round(r.old_value, 6), round(r.new_value, 6)) for r in diff] == [(3, 0.6, 0.9)]
 
 
 def test_latest_valid_revision_wins(spark):
