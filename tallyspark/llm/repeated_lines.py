@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.tables import join_measured, read_table
-from tallyspark.llm.words import BLOCK, mix, run_hashes
+from tallyspark.llm.words import BLOCK, mix, run_hashes, running_sums
 from tallyspark.session import materialize
 
 MAX_EDITS = 2
@@ -36,16 +36,17 @@ class Lines:
     """Lines of some texts, without the white space around them: where they come from and where they stand in `codes`."""
 
     codes: np.ndarray
+    sums: np.ndarray
     text: np.ndarray
     number: np.ndarray
     start: np.ndarray
     length: np.ndarray
 
     def pick(self, wanted: np.ndarray) -> Lines:
-        return Lines(self.codes, self.text[wanted], self.number[wanted], self.start[wanted], self.length[wanted])
+        return Lines(self.codes, self.sums, self.text[wanted], self.number[wanted], self.start[wanted], self.length[wanted])
 
     def hashes(self) -> np.ndarray:
-        return run_hashes(self.codes, self.start, self.start + self.length)
+        return run_hashes(self.sums, self.start, self.start + self.length)
 
     def _keys(self, shift: int, less: int, slot: int) -> np.ndarray:
         """Hash of what stands `shift` behind the place that a segment has in lines `less` characters shorter."""
@@ -53,7 +54,7 @@ class Lines:
         cut = slot * length // (MAX_EDITS + 1)
         size = (slot + 1) * length // (MAX_EDITS + 1) - cut
         start = self.start + np.clip(cut + shift, 0, self.length - size)
-        return run_hashes(self.codes, start, start + size) ^ mix((length * (MAX_EDITS + 1) + slot).astype(np.uint64))
+        return run_hashes(self.sums, start, start + size) ^ mix((length * (MAX_EDITS + 1) + slot).astype(np.uint64))
 
     def segment_keys(self) -> np.ndarray:
         """Where each line is filed: by its length, and the place and content of its MAX_EDITS + 1 segments."""
@@ -98,7 +99,8 @@ def _lay_out(held: list[tuple[int, int, str]]) -> Lines:
     number = np.arange(len(begin)) - np.repeat(np.cumsum(counts) - counts - np.array(firsts), counts)
     full = np.flatnonzero(end > begin)
     start, stop = inside[begin[full]], inside[end[full] - 1] + 1
-    return Lines(mix(points.astype(np.uint64) + np.uint64(1)), np.repeat(np.array(texts), counts)[full], number[full], start, stop - start)
+    codes = mix(points.astype(np.uint64) + np.uint64(1))
+    return Lines(codes, running_sums(codes), np.repeat(np.array(texts), counts)[full], number[full], start, stop - start)
 
 
 def read_lines(texts: pa.Array) -> Iterator[Lines]:

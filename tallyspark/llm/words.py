@@ -48,11 +48,17 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _power_table(_BASE, n), _power_table(_BASE_INVERSE, n)
 
 
-def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The hash of each run codes[start:end]; equal runs have equal hashes wherever they stand."""
-    powers, inverses = _tables(len(codes) + 1)
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """What the hashes of all runs of these codes are made from."""
+    powers, _ = _tables(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum(codes * powers[: len(codes)], out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each run codes[start:end]; equal runs have equal hashes wherever they stand."""
+    _, inverses = _tables(len(sums))
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
@@ -79,7 +85,7 @@ def word_hashes(text: str, lower: bool = False) -> np.ndarray:
         inside = np.zeros(len(block) + 2, dtype=np.int8)
         inside[1:-1] = ~_IS_SPACE[block]
         edges = np.flatnonzero(np.diff(inside))
-        found.append(run_hashes(_BYTE_CODE[block], edges[0::2], edges[1::2]))
+        found.append(run_hashes(running_sums(_BYTE_CODE[block]), edges[0::2], edges[1::2]))
     return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
 
 
@@ -89,7 +95,7 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
     starts = np.arange(n)
-    return run_hashes(words, starts, starts + size)
+    return run_hashes(running_sums(words), starts, starts + size)
 
 
 def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
