@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import is_country_label, mentions_market
+from tallyspark.session import table_folder
+from tallyspark.sources.sinks import latest_version, write_table
 from tallyspark.sources.tables import FACT_COLUMNS, read_billing_facts
 
 DEFAULT_SINCE = "2016-01-01 00:00:00"
@@ -73,6 +75,13 @@ def upsert_facts(current: DataFrame, batch: DataFrame) -> DataFrame:
     return current_facts(current.select(*FACT_COLUMNS).unionByName(batch.select(*FACT_COLUMNS)))
 
 
+def write_current_facts(spark: SparkSession, batch: DataFrame, destination: str) -> DataFrame:
+    """Merge a delivery batch into the current-facts table at `destination`; returns the table as it is then."""
+    stored = latest_version(spark, destination)
+    merged = upsert_facts(spark.read.parquet(stored), batch) if stored else current_facts(batch)
+    return spark.read.parquet(write_table(merged, destination))
+
+
 def facts_as_of(facts: DataFrame, as_of: str | _dt.datetime, columns: list[str] | None = None) -> DataFrame:
     """The current version of each fact as known at `as_of`: a UTC time, or
     an aware datetime in any zone."""
@@ -110,7 +119,8 @@ def since_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_facts(read_billing_facts(spark, tables_dir))
+    destination = table_folder(spark, "current_facts", tables_dir)
+    return write_current_facts(spark, read_billing_facts(spark, tables_dir), destination)
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests

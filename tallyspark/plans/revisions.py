@@ -27,6 +27,8 @@ from tallyspark.plans.sheets import (
     sheet_headers,
     sheet_validation,
 )
+from tallyspark.session import materialize, new_run_id, table_folder
+from tallyspark.sources.sinks import latest_version, write_table
 from tallyspark.sources.tables import read_billing_facts, read_sheet_records, read_sheets
 
 
@@ -66,17 +68,37 @@ def merge_current_facts(master: DataFrame, master_files: DataFrame, incoming: Da
     `*_files` hold (sheet_name, sheet_id, revision, exported_at) of the files
     whose facts are in the matching fact table.  Per name the preferred file
     of both sides wins and all rows of the other files of that name go,
-    including cells that became blank.  Returns (facts, files).
+    including cells that became blank.  A file on both sides counts once.
+    Returns (facts, files).
     """
     files = master_files.unionByName(incoming_files).dropDuplicates(["sheet_id"])
-    winners = files.groupBy("sheet_name").agg(F.max_by(F.col("sheet_id"), file_preference()).alias("sheet_id"))
-    kept_files = files.join(winners.select("sheet_id"), "sheet_id", "left_semi")
-    facts = (
-        master.unionByName(incoming)
-        .join(winners.select("sheet_id"), "sheet_id", "left_semi")
-        .dropDuplicates(["sheet_id", "record_no", "col_idx"])
-    )
-    return facts, kept_files
+    winners = files.groupBy("sheet_name").agg(F.max_by(F.col("sheet_id"), file_preference()).alias("sheet_id")).select("sheet_id")
+    held = winners.join(incoming_files, "sheet_id", "left_anti")
+    facts = master.join(held, "sheet_id", "left_semi").unionByName(incoming.join(winners, "sheet_id", "left_semi"))
+    return facts, files.join(winners, "sheet_id", "left_semi")
+
+
+def write_current_sheets(
+    spark: SparkSession, sheets: DataFrame, records: DataFrame, destination: str, layout: SheetLayout = LAYOUT
+) -> DataFrame:
+    """Merge delivered files into the master fact table at `destination`; returns the table as it is then.
+
+    The list of files is written after the facts, under the same version, so a
+    run that stops in between leaves the earlier table in place.
+    """
+    rejected = materialize(sheet_validation(sheets, records, layout).select("sheet_id").distinct(), "rejected-files")
+    chosen = current_files(sheets, rejected).select("sheet_id")
+    files = materialize(sheets.join(chosen, "sheet_id", "left_semi").select("sheet_name", "sheet_id", "revision", "exported_at"), "current-files")
+    facts = normalize(records.join(files.select("sheet_id"), "sheet_id", "left_semi"), None, layout)
+    facts = facts.join(files, "sheet_id").select(*CURRENT_FACT_COLUMNS)
+    stored = latest_version(spark, f"{destination}/files")
+    if stored:
+        master = spark.read.parquet(f"{destination}/facts/{stored.rsplit('/', 1)[1]}")
+        facts, files = merge_current_facts(master, spark.read.parquet(stored), facts, files)
+    version = new_run_id()
+    written = write_table(facts.select(*CURRENT_FACT_COLUMNS), f"{destination}/facts", version=version)
+    write_table(files, f"{destination}/files", version=version)
+    return spark.read.parquet(written)
 
 
 def revision_history(sheets: DataFrame, records: DataFrame, layout: SheetLayout = LAYOUT) -> DataFrame:
@@ -225,9 +247,9 @@ DIFF_KEY = ["segment", "period", "bill_type", "subtype", "bill_date"]
 def sheet_revision_diff(sheets: DataFrame, records: DataFrame, layout: SheetLayout = LAYOUT) -> DataFrame:
     """Amounts that changed between consecutive valid revisions of a name.
 
-    Each revision is represented by one valid file; its cells are summed per
-    (segment, period, bill_type, subtype, bill_date) and compared with the
-    next lower valid revision with a null-safe full outer join.
+    Each revision is represented by one valid file.  Its cells count as new
+    amounts of that revision and as old amounts of the next one, so a single
+    grouping per (segment, period, bill_type, subtype, bill_date) compares them.
     """
     rejected = sheet_validation(sheets, records, layout).select("sheet_id").distinct()
     per_rev = (
@@ -235,38 +257,23 @@ def sheet_revision_diff(sheets: DataFrame, records: DataFrame, layout: SheetLayo
         .groupBy("sheet_name", "revision")
         .agg(F.max_by(F.col("sheet_id"), F.struct(F.col("exported_at"), -F.col("sheet_id"))).alias("sheet_id"))
     )
-    per_rev = per_rev.withColumn(
-        "next_revision", F.lead("revision").over(Window.partitionBy("sheet_name").orderBy("revision"))
-    )
-    chosen_records = records.join(per_rev.select("sheet_id"), "sheet_id", "left_semi")
-    sums = (
-        normalize(chosen_records, None, layout)
-        .join(per_rev, "sheet_id")
-        .groupBy("sheet_name", "revision", "next_revision", *DIFF_KEY)
+    by_revision = Window.partitionBy("sheet_name").orderBy("revision")
+    as_new = F.when(F.lag("revision").over(by_revision).isNotNull(), F.struct("revision", F.lit(True).alias("is_new")))
+    following = F.lead("revision").over(by_revision)
+    as_old = F.when(following.isNotNull(), F.struct(following.alias("revision"), F.lit(False).alias("is_new")))
+    roles = per_rev.select("sheet_name", "sheet_id", F.array_compact(F.array(as_new, as_old)).alias("roles")).filter(F.size("roles") > 0)
+    cells = normalize(records.join(roles, "sheet_id", "left_semi"), None, layout).join(roles, "sheet_id")
+    cells = cells.select("sheet_name", *DIFF_KEY, "value", F.inline("roles"))
+
+    def total(side: F.Column) -> F.Column:
         # added in order of size, so that moved cells of equal amounts give equal sums; a key has few cells in one file
-        .agg(F.aggregate(F.array_sort(F.collect_list("value")), F.lit(0.0), lambda total, v: total + v).alias("amount"))
-    )
-    has_lower = per_rev.filter(F.col("next_revision").isNotNull()).select(
-        "sheet_name", F.col("next_revision").alias("revision")
-    )
-    new = sums.join(has_lower, ["sheet_name", "revision"], "left_semi").select(
-        "sheet_name", "revision", *DIFF_KEY, F.col("amount").alias("new_value")
-    )
-    old = sums.filter(F.col("next_revision").isNotNull()).select(
-        "sheet_name", F.col("next_revision").alias("revision"), *DIFF_KEY, F.col("amount").alias("old_value")
-    )
-    n, o = new.alias("n"), old.alias("o")
-    cond = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in ["sheet_name", "revision", *DIFF_KEY]]
-    joined = n.join(o, cond, "full_outer")
-    out = joined.select(
-        *[F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in ["sheet_name", "revision"]],
-        *[F.when(F.col("n.sheet_name").isNotNull(), F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in DIFF_KEY],
-        F.col("o.old_value").alias("old_value"),
-        F.col("n.new_value").alias("new_value"),
-    )
-    return out.filter(
-        F.col("old_value").isNull() | F.col("new_value").isNull() | (F.col("old_value") != F.col("new_value"))
+        amounts = F.array_sort(F.collect_list(F.when(side, F.col("value"))))
+        return F.when(F.size(amounts) > 0, F.aggregate(amounts, F.lit(0.0), lambda so_far, v: so_far + v))
+
+    out = cells.groupBy("sheet_name", "revision", *DIFF_KEY).agg(
+        total(~F.col("is_new")).alias("old_value"), total(F.col("is_new")).alias("new_value")
     )
+    return out.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
 # ---------------------------------------------------------------- jobs
@@ -276,7 +283,7 @@ def _tables(spark: SparkSession, tables_dir: str):
 
 
 def sheet_current_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sheet_current_facts(*_tables(spark, tables_dir))
+    return write_current_sheets(spark, *_tables(spark, tables_dir), table_folder(spark, "current_sheets", tables_dir))
 
 
 def revision_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:

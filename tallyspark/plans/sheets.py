@@ -30,6 +30,8 @@ from tallyspark.functions import (
     parse_decimal,
     split_label,
 )
+from tallyspark.session import new_run_id, table_folder
+from tallyspark.sources.sinks import write_table
 from tallyspark.sources.tables import read_sheet_records, read_sheets
 
 
@@ -327,6 +329,16 @@ def rejected_files(problems: DataFrame) -> DataFrame:
     )
 
 
+def write_validation(
+    spark: SparkSession, sheets: DataFrame, records: DataFrame, destination: str, layout: SheetLayout = LAYOUT
+) -> tuple[DataFrame, DataFrame]:
+    """Write every problem to `problems` and the files to leave out, with their reasons, to `rejected`; returns both."""
+    version = new_run_id()
+    problems = spark.read.parquet(write_table(sheet_validation(sheets, records, layout), f"{destination}/problems", version=version))
+    rejected = spark.read.parquet(write_table(rejected_files(problems), f"{destination}/rejected", version=version))
+    return problems, rejected
+
+
 # ---------------------------------------------------------------- normalize
 
 FACT_COLUMNS = ["sheet_id", "record_no", "col_idx", "bill_date", "segment", "period", "bill_type", "subtype", "value"]
@@ -359,6 +371,14 @@ def normalize_sheets(sheets: DataFrame, records: DataFrame, layout: SheetLayout
     return normalize(records, sheet_validation(sheets, records, layout), layout)
 
 
+def write_normalized_sheets(
+    spark: SparkSession, sheets: DataFrame, records: DataFrame, destination: str, layout: SheetLayout = LAYOUT
+) -> DataFrame:
+    """Validate every file, list those left out, then write the facts of the others to `facts`; returns the facts."""
+    _, rejected = write_validation(spark, sheets, records, destination, layout)
+    return spark.read.parquet(write_table(normalize(records, rejected, layout), f"{destination}/facts"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def sheet_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,11 +414,13 @@ def parse_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sheet_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sheet_validation(read_sheets(spark, tables_dir), read_sheet_records(spark, tables_dir))
+    destination = table_folder(spark, "sheet_validation", tables_dir)
+    return write_validation(spark, read_sheets(spark, tables_dir), read_sheet_records(spark, tables_dir), destination)[0]
 
 
 def sheet_normalize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize_sheets(read_sheets(spark, tables_dir), read_sheet_records(spark, tables_dir))
+    destination = table_folder(spark, "sheet_facts", tables_dir)
+    return write_normalized_sheets(spark, read_sheets(spark, tables_dir), read_sheet_records(spark, tables_dir), destination)
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests

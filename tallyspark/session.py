@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
@@ -34,10 +35,10 @@ def build_session(
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    Only when the setting is absent (a local session, as in tests) a fresh
-    temporary folder is created and registered as the checkpoint folder.
+    Where the setting is absent, it is the checkpoint folder that the session
+    was given; a local session without one gets a fresh temporary folder.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
@@ -57,6 +58,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{scratch_root(spark)}/tallyspark/{job}/{new_run_id()}"
 
 
+def table_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which a job keeps its tables for one source; every run of the job finds it again."""
+    return f"{scratch_root(spark)}/tallyspark/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df, job: str):
     """Write df once to a fresh table under the scratch root and read it back.
 

@@ -16,20 +16,16 @@ from tallyspark.plans.revisions import CURRENT_FACT_COLUMNS, file_preference
 from tallyspark.plans.sheets import normalize, rejected_files, sheet_validation
 from tallyspark.sources.sinks import committed_versions, write_table
 from tallyspark.sources.tables import RECORD_SCHEMA, SHEET_SCHEMA
-from tallyspark.streaming.common import append_tagged, path_exists, start_available_now
+from tallyspark.streaming.common import append_tagged, path_exists, read_file_stream, start_available_now
 
 DELIVERY_SCHEMA = T.StructType(SHEET_SCHEMA.fields + [f for f in RECORD_SCHEMA.fields if f.name != "sheet_id"])
 SHEET_COLUMNS = [f.name for f in SHEET_SCHEMA.fields]
 FILE_COLUMNS = ["sheet_name", "sheet_id", "revision", "exported_at"]
 
 
-def read_delivery_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Delivered sheet records with file metadata, oldest staged file first."""
-    return (
-        spark.readStream.schema(DELIVERY_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+def read_delivery_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Delivered sheet records with file metadata, oldest staged file first; None reads all that have arrived as one batch."""
+    return read_file_stream(spark, DELIVERY_SCHEMA, source_dir, max_files_per_trigger)
 
 
 def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -144,3 +144,31 @@ def test_sheet_ingest_snapshots_keep_the_master(spark, data_root):
     listed = ss.rejected_deliveries(spark, out)
     problems = sheet_validation(sheets_df, records)
     assert listed.exceptAll(problems).count() == 0 and problems.exceptAll(listed).count() == 0
+
+
+def test_loads_split_over_two_batches_are_held_against_earlier_loads_only(spark):
+    # Made-up rows: both batches hold rows of one load, whose dates lie 200 days apart.
+    load, old = dt.datetime(2017, 9, 1), dt.datetime(2017, 1, 10)
+    batches = [
+        [dict(fact_id=1, bill_date=old, loaded_at=dt.datetime(2017, 2, 1)), dict(fact_id=2, bill_date=old + dt.timedelta(days=200), loaded_at=load)],
+        [dict(fact_id=3, bill_date=old, loaded_at=load, value=5.0)],
+        [dict(fact_id=4, bill_date=old, loaded_at=load + dt.timedelta(days=1))],
+    ]
+    out = run_folder(spark, "test_split_load")
+    step = fs.market_month_writer(spark, out)
+    for i, rows in enumerate(batches):
+        step(spark.createDataFrame(_facts(rows), FACT_SCHEMA), i)
+    got = {r.month: (r.Billings, r.facts) for r in fs.market_month_totals(spark, out).collect()}
+    assert got == {dt.datetime(2017, 1, 1): (6.0, 2), dt.datetime(2017, 7, 1): (1.0, 1)}
+    assert [r.fact_id for r in fs.late_market_rows(spark, out).collect()] == [4]
+
+
+def test_distinct_rows_are_stored_however_late_they_arrive(spark):
+    # Made-up rows: the second batch brings a copy and a row loaded months before the first batch.
+    new, old = dt.datetime(2017, 9, 1), dt.datetime(2017, 2, 1)
+    batches = [[dict(fact_id=1, loaded_at=new)] * 2, [dict(fact_id=1, loaded_at=new), dict(fact_id=1, loaded_at=old)]]
+    out = run_folder(spark, "test_late_rows")
+    store = fs.distinct_facts_writer(out)
+    for i in (0, 1, 1):
+        store(spark.createDataFrame(_facts(batches[i]), FACT_SCHEMA), i)
+    assert sorted(r.loaded_at for r in fs.deduplicated_facts(spark, out).collect()) == [old, new]
