@@ -72,22 +72,30 @@ def _order(epoch: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), epoch.cast("long"), F.col("doc_id"))
 
 
+def _reached(sums: DataFrame, keys: list[str], part: str) -> DataFrame:
+    """Per group, the part in which its `rest` is reached, with the tokens `before` it."""
+    ahead = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    placed = sums.withColumn("before", F.col("before") + F.coalesce(F.sum("tokens").over(ahead), F.lit(0)))
+    return placed.where("before < rest and before + tokens >= rest").select(*keys, part, "before")
+
+
 def _cuts(sizes: DataFrame, budgets: DataFrame, levels: list[str], seed: int) -> DataFrame:
     """Per leaf, its full epochs and the last position taken from the next epoch's order.
 
-    The order is cut in 65,536 slices; after their token sums only the slice in
-    which the budget ends is sorted, so no leaf is gathered in one task.
+    The order is cut in 256 bands of 256 slices.  Token sums find the band and
+    then the slice in which the budget ends, and only that slice is sorted, so
+    no leaf is gathered in one task.
     """
     epochs = F.floor(F.col("budget") / F.col("n_tokens"))
     leaves = budgets.select(
         *levels, epochs.alias("epochs"), (F.col("budget") - epochs * F.col("n_tokens")).alias("rest")
     )
     placed = join_measured(sizes, leaves, levels, "inner", 100).withColumn("at", _order(F.col("epochs"), seed))
-    placed = placed.withColumn("slice", F.shiftright("at", 48))
-    sums = placed.groupBy(*levels, "slice").agg(F.sum("n_tokens").alias("tokens"), F.first("rest").alias("rest"))
-    before = Window.partitionBy(*levels).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    last = sums.where("before < rest and before + tokens >= rest").select(*levels, "slice", "before")
+    placed = placed.withColumn("band", F.shiftright("at", 56)).withColumn("slice", F.shiftright("at", 48))
+    sums = placed.groupBy(*levels, "band", "slice").agg(F.sum("n_tokens").alias("tokens"), F.first("rest").alias("rest"))
+    bands = sums.groupBy(*levels, "band").agg(F.sum("tokens").alias("tokens"), F.first("rest").alias("rest"), F.lit(0).alias("before"))
+    slices = sums.join(_reached(bands, levels, "band"), [*levels, "band"])
+    last = _reached(slices, [*levels, "band"], "slice").drop("band")
     inside = placed.join(last, [*levels, "slice"])
     running = Window.partitionBy(*levels, "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("n_tokens").over(running), F.lit(0))
