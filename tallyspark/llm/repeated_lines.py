@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.tables import join_measured, read_table
@@ -23,7 +23,7 @@ from tallyspark.llm.words import BLOCK, mix, run_hashes, running_sums
 from tallyspark.session import materialize
 
 MAX_EDITS = 2
-#: Shorter lines, without the white space around them, are left alone.
+#: Shorter lines, without the white space around them, repeat only lines equal to them.
 MIN_CHARACTERS = 20
 #: Characters after which a text may be cut at the next line break, to be read in parts.
 PIECE = BLOCK // 4
@@ -152,13 +152,16 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def _hashed_lines(documents: DataFrame) -> DataFrame:
+    """Every line with a letter or other mark, and whether it is long enough to be compared with similar ones."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lines in _long_lines(batch):
+            for lines in read_lines(batch.column("text")):
                 columns = [batch.column("doc_id").take(pa.array(lines.text)), pa.array(lines.number, pa.int32()), _signed(lines.hashes())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "hash"])
+                columns.append(pa.array(lines.length >= MIN_CHARACTERS))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "hash", "long"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, hash long")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, hash long, long boolean")
 
 
 def _with_places(documents: DataFrame, places: DataFrame) -> DataFrame:
@@ -231,13 +234,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """doc_id and the numbers (from 0) of its lines that an earlier line repeats, for documents with such lines.
 
     Lines come in the order of doc_id and line number.  Of equal lines the
-    first stays, unless it is within MAX_EDITS edits of a line before it.
+    first stays, unless it is within MAX_EDITS edits of a line before it and
+    both have MIN_CHARACTERS or more.  Blank lines repeat nothing.
     Rows with the same doc_id count as copies of one document.
     """
     lines = materialize(_hashed_lines(documents), "line-hashes")
-    firsts = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max(F.struct("doc_id", "line")).alias("last"))
+    firsts = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.max(F.struct("doc_id", "line")).alias("last"), F.max("long").alias("long"))
     firsts = materialize(firsts, "line-distinct")
-    similar = materialize(_similar_lines(documents, firsts.select("first.*")), "line-similar").withColumn("similar", F.lit(True))
+    similar = materialize(_similar_lines(documents, firsts.where("long").select("first.*")), "line-similar").withColumn("similar", F.lit(True))
     judged = firsts.select("hash", "first", "last", "first.*").join(similar, ["doc_id", "line"], "left")
     gone = judged.where("similar or first != last").select("hash", "first", F.coalesce("similar", F.lit(False)).alias("similar"))
     places = lines.join(gone, "hash").where(F.col("similar") | (F.struct("doc_id", "line") != F.col("first")))
@@ -254,8 +258,13 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     repeated = repeated_lines(documents).select(F.col("doc_id").alias("_repeated_doc"), F.col("lines").alias("_repeated_lines"))
     size = 24 + 4 * F.size("_repeated_lines")
     joined = join_measured(documents, repeated, documents["doc_id"] == repeated["_repeated_doc"], "left", size)
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_repeated_lines", i))
-    text = F.when(F.col("_repeated_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+
+    def kept(lines: Column) -> Column:  # array_except hashes the numbers, so a text of many short lines takes linear time
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_repeated_lines")
+        return F.array_join(F.transform(numbers, lambda i: lines[i]), "\n")
+
+    split_once = F.transform(F.array(F.split("text", "\n")), kept)[0]
+    text = F.when(F.col("_repeated_lines").isNull() | F.col("text").isNull(), F.col("text")).otherwise(split_once)
     return joined.withColumn("text", text).select(*columns)
 
 

@@ -138,9 +138,10 @@ def test_repeated_lines_equal_brute_force(spark):
         kept = []
         for line in text.split("\n") if text else []:
             content = line.strip()
-            if len(content) < repeated_lines.MIN_CHARACTERS or all(edits(content, old) > 2 for old in seen):
+            long = len(content) >= repeated_lines.MIN_CHARACTERS
+            if content not in seen and not (long and any(len(old) >= repeated_lines.MIN_CHARACTERS and edits(content, old) <= 2 for old in seen)):
                 kept.append(line)
-            if len(content) >= repeated_lines.MIN_CHARACTERS:
+            if content:
                 seen.append(content)
         expected[doc_id] = None if text is None else "\n".join(kept)
     found = repeated_lines.remove_repeated_lines(spark.createDataFrame([*rows, rows[3]], DOCUMENT))
@@ -148,6 +149,13 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_short_lines_are_removed_only_if_equal(spark):
+    texts = ["Share\n\nOne.\n  Share", " \nshare\nOne.\n\nTwo!", None, "One.", "x\n" * 100_000]
+    rows = [(i, text, 1, 1) for i, text in enumerate(texts)]
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, DOCUMENT)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == ["Share\n\nOne.", " \nshare\n\nTwo!", None, "", "x\n"]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in np.round(rng.normal(size=10), 1)]) for i in range(300)]
