@@ -2,8 +2,9 @@
 
 Every element of a page has a density: its characters per tag, lowered where
 much of the text is link text.  The subtree whose children have the largest
-sum of densities holds the article.  The lowest density between that subtree
-and the body is the threshold above which other parts count as text, too.
+sum of densities holds the article; an article or main element around it is
+text as a whole.  The lowest density between the subtree and the body is the
+threshold above which other parts count as text, too.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ CLOSES |= {
     "td": frozenset({"td", "th"}),
     "th": frozenset({"td", "th"}),
 }
+#: Elements that a page's author marks as its content.
+CONTENT = frozenset({"article", "main"})
 CONTAINERS = frozenset("article aside blockquote body div footer form header main nav ol section table td th ul".split())
 
 
@@ -153,6 +156,8 @@ def _chosen(elements: list[Element]) -> set[int]:
     while node.parent is not None:
         node = node.parent
         threshold = min(threshold, node.density)
+        if node.tag in CONTENT:  # its headings and short paragraphs are text, however sparse
+            best = node
     chosen = {id(best)}
     above = set()
     node = best

@@ -139,6 +139,14 @@ def test_main_text(html, text):
     assert page_text.main_text(html) == text
 
 
+def test_sparse_parts_of_an_article_stay():
+    section = "<section>" + f"<p>{'long ' * 60}</p>" * 5 + "</section>"
+    article = f"<article><h1>A title</h1><p>An introduction.</p>{section}<section><p>Short.</p><p>Shorter.</p></section></article>"
+    lines = ["A title", "An introduction.", *[" ".join(["long"] * 60)] * 5, "Short.", "Shorter."]
+    assert page_text.main_text(f"<div><p>Beside.</p></div>{article}").split("\n") == lines
+    assert page_text.main_text(f"<main><h1>Above</h1>{article}</main>").split("\n") == ["Above", *lines]
+
+
 def test_page_rows_stay_whole(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", "<p>a b</p>", "x"), (2, "u", "<p>a b</p>", "x")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, page_text.extract_pages(pages).collect()), key=str) == [(1, None, "", 0), (2, "u", "a b", 3), (2, "u", "a b", 3)]
