@@ -108,7 +108,7 @@ def infer_languages(log_likely: np.ndarray, classes: np.ndarray, counts: np.ndar
             break
         more, better = _proportions(likely[:, [*chosen, candidate]], counts)
         if better - fit <= PENALTY * np.log(1 + counts.sum()):
-            break
+            continue  # a relative of a chosen language can hide one with a smaller share
         chosen, weights, fit = [*chosen, candidate], more, better
     return dict(zip(chosen, weights.tolist()))
 

@@ -112,6 +112,12 @@ def test_a_text_in_two_languages_has_both(spark):
     assert [r.lang_pred for r in found[1:]] == ["en", "und", "und", "und"]
 
 
+def test_a_related_language_does_not_hide_a_third():
+    likely = np.array([[0.49, 0.49, 0.01, 0.01], [0.48, 0.50, 0.01, 0.01], [0.01, 0.01, 0.49, 0.49]])
+    found = language_mixture.infer_languages(np.log(likely.T), np.arange(4), np.array([400, 400, 50, 50]))
+    assert set(found) == {0, 2} and found[2] == pytest.approx(0.1, abs=0.02)
+
+
 def test_no_labelled_text_leaves_languages_undetermined(spark):
     documents = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language_mixture.identify_languages(documents, *language_mixture.train(documents)).first().lang_pred == "und"
