@@ -67,6 +67,15 @@ class Notice:
         errors = min(MAX_ERRORS, len(phrase) // CHARACTERS_PER_ERROR) if len(phrase) > 2 * CHARACTERS_PER_ERROR else 0
         return Notice(phrase, label, errors, regex.compile(rf"(?b)(?<= )(?:{regex.escape(phrase)}){{e<={errors}}}(?= )"))
 
+    def matches(self, padded: str, start: int, stop: int) -> Iterator[regex.Match]:
+        """The closest match in padded[start:stop], and those in what is left before and behind it."""
+        parts = [(start, stop)]
+        while parts:
+            start, stop = parts.pop()
+            if stop - start >= len(self.phrase) - self.errors and (match := self.pattern.search(padded, start, stop)):
+                yield match
+                parts += [(match.end(), stop), (start, match.start())]
+
     def seeds(self) -> list[tuple[int, str]]:
         """Where each of the errors + 1 pieces of the phrase starts, and the piece."""
         cuts = [round(k * len(self.phrase) / (self.errors + 1)) for k in range(self.errors + 2)]
@@ -103,7 +112,7 @@ class NoticeFinder:
         for k, spans in windows.items():
             notice = self.notices[k]
             for start, stop in spans:
-                for match in notice.pattern.finditer(padded, start, min(stop, len(padded)), overlapped=False):
+                for match in notice.matches(padded, start, min(stop, len(padded))):
                     if _DIGITS.findall(match[0]) == _DIGITS.findall(notice.phrase):  # a wrong version is another license
                         found = match[0].strip()
                         first = padded.count(" ", 0, match.start() + len(match[0]) - len(match[0].lstrip())) - 1

@@ -92,6 +92,14 @@ def test_license_notices(spark):
     assert all(r.labels == "" and r.score == 0 and r.first_word is None for r in rows[2:])
 
 
+def test_license_notices_beside_closer_ones():
+    finder = license_notices.NoticeFinder({"mozilla public license": "mpl", "apache license version 2": "apache-2"})
+    words = "mozila public license mozilla public license mozilla publik license"  # misspelt for this test
+    assert finder.find(words) == [("mpl", 0, 3, 1, 22), ("mpl", 3, 3, 0, 22), ("mpl", 6, 3, 1, 22)]
+    words = "apoche licence version 2 apache license version 3"  # the closer one names another version
+    assert finder.find(words) == [("apache-2", 0, 4, 2, 24)]
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = language_mixture.document_languages(spark, f"{data_root}/sf0.01").join(documents, "doc_id")
