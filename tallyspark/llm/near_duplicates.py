@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import connected_components
-from tallyspark.llm.tables import join_measured, read_table
+from tallyspark.llm.tables import filter_bits, join_measured, passes_filter, read_table
 from tallyspark.llm.words import mix, shingle_set
 from tallyspark.session import materialize
 
@@ -121,7 +121,7 @@ def _whole_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
     wanted = join_measured(documents.select("doc_id", "text"), ids, "doc_id", "left_semi", 16)
-    return wanted.mapInArrow(run, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"])
+    return wanted.mapInArrow(run, "doc_id long, shingles array<long>")
 
 
 def _links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -129,6 +129,7 @@ def _links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs = materialize(pairs, "similar-pairs")
     ids = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "similar-ids")
     sets = materialize(_whole_sets(documents, ids), "similar-sets")
+    sets = sets.repartition("doc_id")  # dealt out once for both sides
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -136,6 +137,24 @@ def _links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     return materialize(pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"), "similar-links")
 
 
+def _entries(members: DataFrame, spread: DataFrame) -> DataFrame:
+    """doc_id, n, group, at, shingle: the documents' first shingles, as far as they are in `spread`."""
+    bits = members.sparkSession.sparkContext.broadcast(filter_bits(spread))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = batch.column("firsts")
+            shingles, length = firsts.flatten().to_numpy(), firsts.value_lengths().to_numpy()
+            wanted = np.flatnonzero(passes_filter(bits.value, shingles))
+            row = np.repeat(np.arange(len(length)), length)[wanted]
+            at = wanted - (np.cumsum(length) - length)[row]
+            columns = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "n", "group")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(at.astype(np.int32)), pa.array(shingles[wanted])], ["doc_id", "n", "group", "at", "shingle"])
+
+    held = members.select("doc_id", "n", "group", "firsts").mapInArrow(run, "doc_id long, n long, group long, at int, shingle long")
+    return held.join(spread, "shingle")
+
+
 def _close_sizes(n: str, m: str):
     return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
 
@@ -148,9 +167,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     link with nothing.  Rows with the same doc_id count as copies of one document.
     """
     described = materialize(_describe(documents), "similar-described")
-    alike = described.where("n > 0").groupBy("digest")
-    distinct = alike.agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "rare", "keys", "sketch", "firsts")))
-    distinct = materialize(distinct, "similar-distinct")
+    firsts_of = described.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    firsts_of = materialize(firsts_of, "similar-distinct")
+    distinct = join_measured(described, firsts_of, ["digest", "doc_id"], "left_semi", 48)
 
     # groups: of those that share a minimum, each joins the one with the least text of its own, if the two are similar
     keyed = distinct.select("doc_id", "n", "rare", F.posexplode("keys").alias("slot", "key"))
@@ -162,10 +181,12 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
     # matrix: which shingles each group has, by the size of the documents they come from, and how early in the common order
     members = join_measured(distinct.select("doc_id", "n", "sketch", "firsts"), groups, "doc_id", "left", 32)
-    entries = members.select("doc_id", "n", F.coalesce("component", "doc_id").alias("group"), F.posexplode("firsts").alias("at", "shingle"))
-    spread = entries.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    members = members.withColumn("group", F.coalesce("component", "doc_id"))
+    spread = members.select("group", F.explode("firsts").alias("shingle")).groupBy("shingle")
+    spread = spread.agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
     before = F.lag("shingle").over(Window.partitionBy("doc_id").orderBy("at"))
-    entries = materialize(entries.join(spread.select("shingle"), "shingle").withColumn("before", before), "similar-entries")
+    entries = _entries(members, materialize(spread, "similar-spread")).withColumn("before", before)
+    entries = materialize(entries, "similar-entries")
     always = (F.min("before") == F.max("before")) & (F.count("before") == F.count("*"))
     matrix = entries.groupBy("shingle", F.col("group").alias("other"), F.col("n").alias("m")).agg(
         F.min("at").alias("other_at"), F.when(always, F.min("before")).alias("other_before")
@@ -177,14 +198,14 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     met = entries.join(matrix, "shingle").where((F.col("other") < F.col("group")) & _close_sizes("n", "m") & enough & first)
     open_groups = met.select("doc_id", "other", "m").distinct()
     opening = open_groups.join(members.select("doc_id", "n", "sketch"), "doc_id")
-    inside = members.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.coalesce("component", "doc_id").alias("other"), F.col("sketch").alias("other_sketch"))
+    inside = members.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("sketch").alias("other_sketch"))
     differ = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))) for i in range(SKETCH_LONGS))
     possible = (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("n") + F.col("m"))
     opened = opening.join(inside, ["other", "m"]).where(possible).select(F.col("doc_id").alias("a"), "b")
     links = grouped.union(_links(documents, opened))
 
     found = connected_components(links)
-    copies = distinct.select("digest", "doc_id").join(found, F.col("doc_id") == F.col("node"), "left")
+    copies = firsts_of.join(found, F.col("doc_id") == F.col("node"), "left")
     classes = materialize(copies.select("digest", F.coalesce("component", "doc_id").alias("component")), "similar-classes")
     placed = join_measured(described.select("doc_id", "n", "digest"), classes, "digest", "left", 48)
     return placed.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.tables import read_table
+from tallyspark.llm.tables import filter_bits, passes_filter, read_table
 from tallyspark.llm.words import mix
 from tallyspark.session import materialize
 
@@ -29,9 +29,7 @@ MAX_WORDS, MIN_COUNT, BEST = 3, 10, 2000
 #: A phrase goes if a longer one has at least this percentage of its occurrences.
 COVERED_PERCENT = 50
 #: Words and piece ends that a shard may hold before it is indexed.
-SHARD_WORDS = 1 << 21
-#: Bits of the filter of frequent phrases.
-FILTER_BITS = 1 << 27
+SHARD_WORDS = 1 << 20
 
 #: A-Z lower-cased, and every character that ends a piece made a full stop.
 _PLAIN = bytes(46 if b in b".,;:!?\x0a\x0b\x0c\x0d" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -148,12 +146,12 @@ def _text_keys(lang: str, words: pa.Array) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(word, seed) for word in words.to_pylist()], dtype=np.uint64)
 
 
-def _filter_place(keys: np.ndarray) -> np.ndarray:
-    """The filter's bit for phrases given by the keys of their words, one phrase a row."""
-    place = np.zeros(len(keys), dtype=np.uint64)
+def _phrase_keys(keys: np.ndarray) -> np.ndarray:
+    """Keys of phrases, from those of their words, one phrase a row."""
+    found = np.zeros(len(keys), dtype=np.uint64)
     for column in keys.T:
-        place = mix(place * np.uint64(3) + column)
-    return place % np.uint64(FILTER_BITS)
+        found = mix(found * np.uint64(3) + column)
+    return found
 
 
 def _count_phrases(texts: DataFrame, lengths: range, passes: Callable[[np.ndarray], np.ndarray] | None) -> DataFrame:
@@ -187,22 +185,16 @@ def _count_phrases(texts: DataFrame, lengths: range, passes: Callable[[np.ndarra
     return parts.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
 
 
-def _filter_of(phrases: DataFrame) -> np.ndarray:
-    """A bit for every phrase; FILTER_BITS of them, however many phrases there are."""
-
+def _keys_of(phrases: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = []
+            found = []
             for lang, phrase in zip(batch.column("lang"), batch.column("phrase")):
                 words = pa.array(phrase.as_py().encode("utf-8", "surrogatepass").split(b" "), pa.binary())
-                places.append(_filter_place(_text_keys(lang.as_py(), words)[None, :])[0])
-            places = np.array(places, dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(places >> 6), pa.array(np.int64(1) << (places & 63))], ["cell", "bit"])
+                found.append(_phrase_keys(_text_keys(lang.as_py(), words)[None, :])[0])
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(found, dtype=np.uint64).view(np.int64))], ["key"])
 
-    cells = phrases.mapInArrow(run, "cell long, bit long").groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS >> 6, dtype=np.int64)
-    bits[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
-    return bits
+    return phrases.mapInArrow(run, "key long")
 
 
 def frequent_phrases(documents: DataFrame, longest: int = MAX_WORDS, least: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -217,14 +209,13 @@ def frequent_phrases(documents: DataFrame, longest: int = MAX_WORDS, least: int
     totals = short.where("words = 1").groupBy("lang").agg(F.sum("count").alias("n"))
     frequent = short.where(F.col("count") >= least)
     for length in range(3, longest + 1):
-        bits = _filter_of(frequent.where(F.col("words") == length - 1))
+        bits = filter_bits(_keys_of(frequent.where(F.col("words") == length - 1)))
         shared = documents.sparkSession.sparkContext.broadcast(bits)
 
         def passes(keys: np.ndarray, shared=shared, wanted=length - 1) -> np.ndarray:
             if keys.shape[1] != wanted:
                 return np.ones(len(keys), dtype=bool)
-            place = _filter_place(keys).astype(np.int64)
-            return (shared.value[place >> 6] >> (place & 63)) & 1 == 1
+            return passes_filter(shared.value, _phrase_keys(keys))
 
         longer = _count_phrases(texts, range(length, length + 1), passes).where(F.col("count") >= least)
         frequent = frequent.unionByName(materialize(longer, "phrases-long"))
