@@ -33,8 +33,8 @@ PERCENT = 75
 FREQUENT_SHINGLES, SEEN_TOGETHER, STRETCH = 500_000, 3, 2_000_000
 #: Independent minima by which similar documents find their first group.
 GROUP_KEYS = 4
-#: Words of 64 bits in the sketch that bounds how many shingles two sets don't share.
-SKETCH_LONGS = 4
+#: A sketch counts the shingles in equal parts of the hash range; a larger set has more parts, with so many shingles each at most.
+PART_SHINGLES, FEWEST_PARTS = 4, 256
 
 
 def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -82,9 +82,30 @@ def first_shingles(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarra
     return np.concatenate([rare, common[np.argsort(counts[at[often]], kind="stable")]])[:length], len(rare) / n
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Whether each of 256 parts of the hash range holds an odd number of shingles; one shingle more or less turns one bit."""
-    return np.packbits(np.bincount(shingles >> np.uint64(56), minlength=64 * SKETCH_LONGS).astype(np.uint8) & 1).view(np.int64)
+def count_sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles are in each part of the hash range, up to 255; one shingle more or less changes one count by one."""
+    bits = max(len(shingles) // PART_SHINGLES, FEWEST_PARTS - 1).bit_length()
+    return np.minimum(np.bincount(shingles >> np.uint64(64 - bits), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """A bound, from their sketches, of how many shingles only one of two sets has."""
+    parts = min(len(x), len(y))
+    a, b = (np.minimum(np.frombuffer(s, dtype=np.uint8).reshape(parts, -1).sum(axis=1, dtype=np.int64), 255) for s in (x, y))
+    return int(np.abs(a - b).sum())
+
+
+def _possible_pairs(pairs: DataFrame) -> DataFrame:
+    """Pairs a, b of those rows (a, b, n, m, sketch, other_sketch) whose sketches don't rule out that the sets are similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("n").to_numpy() + batch.column("m").to_numpy()
+            differ = map(least_difference, batch.column("sketch").to_pylist(), batch.column("other_sketch").to_pylist())
+            possible = (100 + PERCENT) * np.fromiter(differ, dtype=np.int64, count=len(batch)) <= (100 - PERCENT) * sizes
+            yield batch.select(["a", "b"]).filter(pa.array(possible))
+
+    return pairs.select("a", "b", "n", "m", "sketch", "other_sketch").mapInArrow(run, "a long, b long")
 
 
 def _describe(documents: DataFrame) -> DataFrame:
@@ -100,15 +121,15 @@ def _describe(documents: DataFrame) -> DataFrame:
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 salted = [mix(shingles ^ np.uint64(k + 1)).min().view(np.int64) for k in range(GROUP_KEYS)] if len(shingles) else []
                 keys.append(np.array(salted, dtype=np.int64))
-                sketches.append(parity_sketch(shingles))
+                sketches.append(count_sketch(shingles))
                 first, rare = first_shingles(shingles, *order.value) if len(shingles) else (shingles, 0.0)
                 firsts.append(first.view(np.int64))
                 rares.append(rare)
             longs = pa.list_(pa.int64())
-            columns = [pa.array(sizes, pa.int64()), pa.array(rares, pa.float64()), pa.array(digests, pa.binary()), *(pa.array(c, longs) for c in (keys, sketches, firsts))]
+            columns = [pa.array(sizes, pa.int64()), pa.array(rares, pa.float64()), pa.array(digests, pa.binary()), pa.array(keys, longs), pa.array(sketches, pa.binary()), pa.array(firsts, longs)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n", "rare", "digest", "keys", "sketch", "firsts"])
 
-    columns = "doc_id long, n long, rare double, digest binary, keys array<long>, sketch array<long>, firsts array<long>"
+    columns = "doc_id long, n long, rare double, digest binary, keys array<long>, sketch binary, firsts array<long>"
     return documents.select("doc_id", "text").mapInArrow(run, columns)
 
 
@@ -176,7 +197,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     heads = keyed.groupBy("slot", "key").agg(F.min(F.struct("rare", "doc_id", "n")).alias("head"), F.count("*").alias("members"))
     near = keyed.join(heads.where("members > 1"), ["slot", "key"]).where("doc_id != head.doc_id")
     near = near.withColumn("m", F.col("head.n")).where(_close_sizes("n", "m"))
-    grouped = _links(documents, near.select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b")).distinct())
+    near = near.select(F.col("doc_id").alias("a"), F.col("head.doc_id").alias("b"), "n", "m").distinct()
+    sketches = distinct.select("doc_id", "sketch").repartition("doc_id")
+    near = near.join(sketches.withColumnRenamed("doc_id", "a"), "a")
+    near = near.join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("other_sketch")), "b")
+    grouped = _links(documents, _possible_pairs(near))
     groups = materialize(connected_components(grouped), "similar-groups").withColumnRenamed("node", "doc_id")
 
     # matrix: which shingles each group has, by the size of the documents they come from, and how early in the common order
@@ -199,10 +224,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     open_groups = met.select("doc_id", "other", "m").distinct()
     opening = open_groups.join(members.select("doc_id", "n", "sketch"), "doc_id")
     inside = members.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("sketch").alias("other_sketch"))
-    differ = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))) for i in range(SKETCH_LONGS))
-    possible = (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("n") + F.col("m"))
-    opened = opening.join(inside, ["other", "m"]).where(possible).select(F.col("doc_id").alias("a"), "b")
-    links = grouped.union(_links(documents, opened))
+    opened = opening.join(inside, ["other", "m"]).withColumnRenamed("doc_id", "a")
+    links = grouped.union(_links(documents, _possible_pairs(opened)))
 
     found = connected_components(links)
     copies = firsts_of.join(found, F.col("doc_id") == F.col("node"), "left")

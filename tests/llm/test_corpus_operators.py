@@ -63,6 +63,19 @@ def test_connected_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(8)
+    for n, m, shared in [(5, 5, 5), (300, 400, 100), (3000, 4200, 2500), (900, 20000, 10), (1200, 1000, 0)]:
+        values = np.unique(rng.integers(0, 1 << 64, n + m, dtype=np.uint64))
+        x, y = np.sort(rng.permutation(values)[:n]), None
+        y = np.union1d(np.setdiff1d(values, x)[: m - shared], x[:shared])
+        found = near_duplicates.least_difference(near_duplicates.count_sketch(x), near_duplicates.count_sketch(y))
+        assert len(x) == n and found <= len(np.setxor1d(x, y))
+        assert found > 0 or n == shared
+    crowded = np.arange(2000, dtype=np.uint64)  # one part holds more than a count can say
+    assert near_duplicates.least_difference(near_duplicates.count_sketch(crowded), near_duplicates.count_sketch(crowded[:700])) <= 1300
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_near_duplicates_equal_brute_force(spark, seed):
     rows = made_documents(seed)
