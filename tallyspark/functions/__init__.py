@@ -3,6 +3,7 @@
 from tallyspark.functions.dates import month_start, next_month_start_utc, parse_date_label
 from tallyspark.functions.labels import (
     COUNTRY_PATTERN,
+    canonical_label,
     is_country_label,
     mentions_market,
     split_label,
@@ -13,6 +14,7 @@ from tallyspark.functions.tokens import NULL_TOKENS, null_if_token
 __all__ = [
     "COUNTRY_PATTERN",
     "NULL_TOKENS",
+    "canonical_label",
     "euro_text",
     "is_country_label",
     "is_decimal_text",

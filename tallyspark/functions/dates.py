@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 # Accepted date-label layouts, tried in this order: yyyy-MM-dd, M/d/yyyy
 # (month first), d/M/yyyy (day first), dd-MMM-yy (English month
 # abbreviation, year 2000 + yy).
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-SLASH_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-ABBREV_DATE = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
+ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+SLASH_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+ABBREV_DATE = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})\z"
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 

@@ -34,3 +34,14 @@ def split_label(c: Column) -> tuple[Column, Column, Column]:
     """
     pieces = F.split(c, LABEL_DELIMITER, -1)
     return F.get(pieces, 0), F.get(pieces, 1), F.size(pieces)
+
+
+def canonical_label(c: Column) -> Column:
+    """The label without surrounding white space and with its case folded: ` Straße ` and `STRASSE` give `strasse`.
+
+    Upper case first spells out letters such as `ß`; `ẞ`, the dotless `ı` and
+    the final `ς` need their own rule.  Cherokee letters come out in lower case.
+    """
+    trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    upper = F.translate(F.upper(F.translate(trimmed, "ẞı", "ß\ue000")), "Σ", "σ")
+    return F.translate(F.lower(upper), "\ue000", "ı")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction or
 # a fraction alone, optional exponent.  Thousands separators, spaces,
-# currency signs and suffixes such as '12.5d' do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# currency signs, suffixes such as '12.5d' and a line break at the end do not match.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_decimal_text(c: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions import is_country_label, mentions_market
-from tallyspark.session import table_folder
+from tallyspark.session import run_folder
 from tallyspark.sources.sinks import latest_version, write_table
 from tallyspark.sources.tables import FACT_COLUMNS, read_billing_facts
 
@@ -119,8 +119,8 @@ def since_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    destination = table_folder(spark, "current_facts", tables_dir)
-    return write_current_facts(spark, read_billing_facts(spark, tables_dir), destination)
+    """A new table from this delivery alone; `write_current_facts` merges further ones into it."""
+    return write_current_facts(spark, read_billing_facts(spark, tables_dir), run_folder(spark, "current_facts"))
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for the tests

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions import is_country_label, month_start, next_month_start_utc
+from tallyspark.functions import canonical_label, is_country_label, month_start, next_month_start_utc
 from tallyspark.operators.facts import has_value
 from tallyspark.sources.tables import FACT_COLUMNS, read_billing_facts
 
@@ -107,15 +107,6 @@ def fact_column_profile(facts: DataFrame) -> DataFrame:
     return out
 
 
-def _case_folded(label: str | None) -> str | None:
-    return None if label is None else label.casefold()
-
-
-def _canonical(c: F.Column) -> F.Column:
-    """Without surrounding white space, case folded (`Straße` as `STRASSE`); for distinct labels only."""
-    return F.udf(_case_folded, "string", useArrow=True)(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
-
-
 def label_variants(facts: DataFrame) -> DataFrame:
     """Raw label values that differ from another only by case or surrounding
     white space, per label column, with their row counts."""
@@ -130,7 +121,7 @@ def label_variants(facts: DataFrame) -> DataFrame:
     counts = per_column[0]
     for part in per_column[1:]:
         counts = counts.unionByName(part)
-    counts = counts.withColumn("canonical", _canonical(F.col("raw_value")))
+    counts = counts.withColumn("canonical", canonical_label(F.col("raw_value")))
     variants = F.count(F.lit(1)).over(Window.partitionBy("column_name", "canonical"))
     return (
         counts.withColumn("_variants", variants)

@@ -27,7 +27,7 @@ from tallyspark.plans.sheets import (
     sheet_headers,
     sheet_validation,
 )
-from tallyspark.session import materialize, new_run_id, table_folder
+from tallyspark.session import materialize, new_run_id, run_folder
 from tallyspark.sources.sinks import latest_version, write_table
 from tallyspark.sources.tables import read_billing_facts, read_sheet_records, read_sheets
 
@@ -283,7 +283,8 @@ def _tables(spark: SparkSession, tables_dir: str):
 
 
 def sheet_current_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return write_current_sheets(spark, *_tables(spark, tables_dir), table_folder(spark, "current_sheets", tables_dir))
+    """A new master table from these files alone; `write_current_sheets` merges further ones into it."""
+    return write_current_sheets(spark, *_tables(spark, tables_dir), run_folder(spark, "current_sheets"))
 
 
 def revision_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:

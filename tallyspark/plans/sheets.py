@@ -252,8 +252,13 @@ def _body_series_cells(records: DataFrame, layout: SheetLayout) -> DataFrame:
 
 
 def forward_fill_type(records: DataFrame, layout: SheetLayout = LAYOUT) -> DataFrame:
-    """(sheet_id, record_no, col_idx, bill_type) for every body series cell."""
-    return _body_series_cells(records, layout).select("sheet_id", "record_no", "col_idx", "bill_type")
+    """(sheet_id, record_no, col_idx, bill_type) for every body cell under the file's header."""
+    series = sheet_series(records, layout).select("sheet_id", "col_idx", "bill_type", "wrapped_type")
+    body = body_records(records, layout).select("sheet_id", "record_no")
+    first = body.groupBy("sheet_id").agg(F.min("record_no").alias("first_body"))
+    on_first = (F.col("record_no") == F.col("first_body")) | F.lit(not layout.wrap_fill)
+    filled = F.when(on_first, F.col("bill_type")).otherwise(F.col("wrapped_type")).alias("bill_type")
+    return body.join(first, "sheet_id").join(series, "sheet_id").select("sheet_id", "record_no", "col_idx", filled)
 
 
 def cast_values(records: DataFrame, layout: SheetLayout = LAYOUT) -> DataFrame:
