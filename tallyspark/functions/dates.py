@@ -21,12 +21,17 @@ def _group(c: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(c, pattern, idx).try_cast("int")
 
 
-def parse_date_label(c: Column) -> Column:
+def parse_date_label(c: Column, pattern: str | None = None) -> Column:
     """Midnight of the date a label denotes, as timestamp_ntz, else null.
 
+    `pattern` is the one layout that dates have, in Spark's notation such as
+    `d-MMM-yyyy`; without it, the layouts above are tried.
+
     Each label is read on its own: '1/2/2016' is 2 January (month first),
     '13/2/2016' is 13 February (day first because 13 is no month).
     """
+    if pattern is not None:
+        return F.try_to_date(c, pattern).cast("timestamp_ntz")
     iso = F.when(
         c.rlike(ISO_DATE),
         _midnight(_group(c, ISO_DATE, 1), _group(c, ISO_DATE, 2), _group(c, ISO_DATE, 3)),

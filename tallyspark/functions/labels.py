@@ -11,28 +11,30 @@ COUNTRY_PATTERN = r"(^|[^\p{L}\p{N}_])[A-Z]{2}($|[^\p{L}\p{N}_])"
 # Delimiter between segment and period in a series label: space, hyphen, space.
 LABEL_DELIMITER = " - "
 
+MARKET_TEXT = "Market"
 
-def is_country_label(c: Column) -> Column:
+
+def is_country_label(c: Column, pattern: str = COUNTRY_PATTERN) -> Column:
     """True when the text reads as a country label; null text is not one."""
-    return F.coalesce(c.rlike(COUNTRY_PATTERN), F.lit(False))
+    return F.coalesce(c.rlike(pattern), F.lit(False))
 
 
-def mentions_market(c: Column) -> Column:
-    """True when the type contains 'Market' (case-sensitive substring), null
+def mentions_market(c: Column, text: str = MARKET_TEXT) -> Column:
+    """True when the type contains `text` (case-sensitive substring), null
     for a null type; as a plain substring test it reaches the Parquet scan
     as a pushed filter."""
-    return c.contains("Market")
+    return c.contains(text)
 
 
-def split_label(c: Column) -> tuple[Column, Column, Column]:
-    """Split a series label at every ' - '.
+def split_label(c: Column, delimiter: str = LABEL_DELIMITER) -> tuple[Column, Column, Column]:
+    """Split a series label at every delimiter, ' - ' by default.
 
     Returns (segment, period, parts): segment is the text before the first
     delimiter (the whole label when there is none), period the text between
     the first and the second delimiter (null when there is no delimiter) and
     parts the number of pieces.  A null label gives nulls.
     """
-    pieces = F.split(c, LABEL_DELIMITER, -1)
+    pieces = F.split(c, rf"\Q{delimiter}\E", -1)
     return F.get(pieces, 0), F.get(pieces, 1), F.size(pieces)
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions import euro_text, is_country_label, mentions_market, month_start
+from tallyspark.functions import COUNTRY_PATTERN, euro_text, is_country_label, mentions_market, month_start
+from tallyspark.functions.labels import MARKET_TEXT
 from tallyspark.operators.facts import (
     CURRENT_FACTS_SQL,
     DEFAULT_SINCE,
@@ -27,26 +28,26 @@ TOP_COUNTRIES = 5
 DEFAULT_AS_OF = "2017-01-01 00:00:00"
 
 
-def _country_facts(facts: DataFrame) -> DataFrame:
-    return facts.filter(has_value() & is_country_label(F.col("subtype")))
+def _country_facts(facts: DataFrame, pattern: str = COUNTRY_PATTERN) -> DataFrame:
+    return facts.filter(has_value() & is_country_label(F.col("subtype"), pattern))
 
 
-def billings_by_country(facts: DataFrame) -> DataFrame:
-    """Countries, Billings: the sum of usable values per country label."""
+def billings_by_country(facts: DataFrame, pattern: str = COUNTRY_PATTERN) -> DataFrame:
+    """Countries, Billings: the sum of usable values per subtype that reads as a country label."""
     return (
-        _country_facts(facts)
+        _country_facts(facts, pattern)
         .groupBy(F.col("subtype").alias("Countries"))
         .agg(F.sum("value").alias("Billings"))
         .orderBy("Countries")
     )
 
 
-def market_billings_by_period(facts: DataFrame, since: str = DEFAULT_SINCE) -> DataFrame:
-    """Period, Billings: usable 'Market' facts billed on or after `since`."""
+def market_billings_by_period(facts: DataFrame, since: str = DEFAULT_SINCE, type_text: str = MARKET_TEXT) -> DataFrame:
+    """Period, Billings: usable facts whose type contains `type_text`, billed on or after `since`."""
     return (
         facts.filter(
             has_value()
-            & mentions_market(F.col("bill_type"))
+            & mentions_market(F.col("bill_type"), type_text)
             & (F.col("bill_date") >= since_literal(since))
             & F.col("period").isNotNull()
         )

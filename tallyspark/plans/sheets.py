@@ -30,6 +30,7 @@ from tallyspark.functions import (
     parse_decimal,
     split_label,
 )
+from tallyspark.functions.labels import LABEL_DELIMITER
 from tallyspark.session import new_run_id, table_folder
 from tallyspark.sources.sinks import write_table
 from tallyspark.sources.tables import read_sheet_records, read_sheets
@@ -37,7 +38,7 @@ from tallyspark.sources.tables import read_sheet_records, read_sheets
 
 @dataclass(frozen=True)
 class SheetLayout:
-    """Record and cell positions of the delivered sheet layout."""
+    """Record and cell positions of the delivered sheet layout, and how its labels and dates are written."""
 
     label_record: int = 4
     type_record: int = 5
@@ -48,6 +49,9 @@ class SheetLayout:
     # Leading untyped columns take the sheet's last type on body records
     # after the first one; False leaves them untyped.
     wrap_fill: bool = True
+    label_delimiter: str = LABEL_DELIMITER
+    # One date layout such as "d-MMM-yyyy"; None accepts the usual ones.
+    date_format: str | None = None
 
 
 LAYOUT = SheetLayout()
@@ -112,7 +116,7 @@ def sheet_series(records: DataFrame, layout: SheetLayout = LAYOUT) -> DataFrame:
         "sheet_id", "labels", "types", "subtypes", F.explode(_series_positions("width", layout)).alias("col_idx")
     )
     label = null_if_token(F.get(F.col("labels"), F.col("col_idx")))
-    segment, period, _ = split_label(label)
+    segment, period, _ = split_label(label, layout.label_delimiter)
     series = head.select(
         "sheet_id",
         F.col("col_idx").cast("int").alias("col_idx"),
@@ -141,7 +145,7 @@ def split_labels(records: DataFrame, layout: SheetLayout = LAYOUT) -> DataFrame:
         .select(F.col("cell").alias("label"))
         .distinct()
     )
-    segment, period, parts = split_label(F.col("label"))
+    segment, period, parts = split_label(F.col("label"), layout.label_delimiter)
     return labels.select("label", segment.alias("segment"), period.alias("period"), parts.cast("int").alias("parts"))
 
 
@@ -160,7 +164,7 @@ def body_records(records: DataFrame, layout: SheetLayout = LAYOUT) -> DataFrame:
 def parse_dates(records: DataFrame, layout: SheetLayout = LAYOUT) -> DataFrame:
     """(sheet_id, record_no, date_text, bill_date, valid) per body record."""
     body = body_records(records, layout)
-    parsed = parse_date_label(F.col("date_text"))
+    parsed = parse_date_label(F.col("date_text"), layout.date_format)
     return body.select(
         "sheet_id",
         "record_no",
@@ -231,7 +235,7 @@ def _body_series_cells(records: DataFrame, layout: SheetLayout) -> DataFrame:
         "sheet_id",
         "record_no",
         "date_text",
-        parse_date_label(F.col("date_text")).alias("bill_date"),
+        parse_date_label(F.col("date_text"), layout.date_format).alias("bill_date"),
         "cells",
         "first_body",
         F.explode("series").alias("s"),
@@ -299,10 +303,10 @@ def sheet_validation(sheets: DataFrame, records: DataFrame, layout: SheetLayout
     problem = (
         F.when(cell.isNull(), F.lit(None).cast("string"))
         .when(
-            (no == layout.label_record) & (col >= layout.first_series_cell) & (split_label(cell)[2] >= 3),
+            (no == layout.label_record) & (col >= layout.first_series_cell) & (split_label(cell, layout.label_delimiter)[2] >= 3),
             F.lit("label"),
         )
-        .when(in_body & (col == layout.date_cell) & parse_date_label(cell).isNull(), F.lit("date"))
+        .when(in_body & (col == layout.date_cell) & parse_date_label(cell, layout.date_format).isNull(), F.lit("date"))
         .when(
             in_body & (col >= layout.first_series_cell) & ~F.coalesce(is_decimal_text(cell), F.lit(False)),
             F.lit("amount"),
