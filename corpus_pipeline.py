@@ -15,12 +15,9 @@ from tallyspark.llm.near_duplicates import keep_one_of_each
 from tallyspark.llm.quality_rules import keep_good_documents
 from tallyspark.llm.repeated_lines import remove_repeated_lines
 from tallyspark.llm.tables import read_table
-from tallyspark.llm.token_mixing import WEIGHTS, count_words, form_language_source, mix
+from tallyspark.llm.token_mixing import MAX_EPOCHS, TARGET_SHARE, WEIGHTS, count_words, form_language_source, mix
 from tallyspark.session import materialize
 
-#: The mix is so large against the documents left, and reads none of them twice.
-MIX_SHARE, MIX_EPOCHS = 0.8, 1
-
 
 def quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the fixed limits and the rules learned from the table of labels."""
@@ -38,9 +35,15 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str)
     return keep_one_of_each(documents)
 
 
-def mixture(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents chosen so that forms, languages and sources have their target weights."""
-    chosen = mix(documents, form_language_source(), WEIGHTS, target_share=MIX_SHARE, max_epochs=MIX_EPOCHS)
+def mixture(
+    spark: SparkSession, documents: DataFrame, tables_dir: str, share: float = TARGET_SHARE, epochs: int = MAX_EPOCHS
+) -> DataFrame:
+    """Documents chosen so that forms, languages and sources have their target weights.
+
+    The mix has `share` times the words of the documents it is made of.  To
+    reach its weight, a small group may come up to `epochs` times.
+    """
+    chosen = mix(documents, form_language_source(), WEIGHTS, target_share=share, max_epochs=epochs)
     return chosen.select("row.*")
 
 
