@@ -35,6 +35,8 @@ FREQUENT_SHINGLES, SEEN_TOGETHER, STRETCH = 500_000, 3, 2_000_000
 GROUP_KEYS = 4
 #: A sketch counts the shingles in equal parts of the hash range; a larger set has more parts, with so many shingles each at most.
 PART_SHINGLES, FEWEST_PARTS = 4, 256
+#: Words of 64 bits that say of which of the fewest parts the count is odd; they rule out pairs within a join.
+PARITY_LONGS = FEWEST_PARTS // 64
 
 
 def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +90,11 @@ def count_sketch(shingles: np.ndarray) -> bytes:
     return np.minimum(np.bincount(shingles >> np.uint64(64 - bits), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 256 parts of the hash range holds an odd number of shingles; one shingle more or less turns one bit."""
+    return np.packbits(np.bincount(shingles >> np.uint64(56), minlength=FEWEST_PARTS).astype(np.uint8) & 1).view(np.int64)
+
+
 def least_difference(x: bytes, y: bytes) -> int:
     """A bound, from their sketches, of how many shingles only one of two sets has."""
     parts = min(len(x), len(y))
@@ -114,22 +121,23 @@ def _describe(documents: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, rares, digests, keys, sketches, firsts = [], [], [], [], [], []
+            sizes, rares, digests, keys, odd, sketches, firsts = [], [], [], [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), SHINGLE_WORDS)
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
                 salted = [mix(shingles ^ np.uint64(k + 1)).min().view(np.int64) for k in range(GROUP_KEYS)] if len(shingles) else []
                 keys.append(np.array(salted, dtype=np.int64))
+                odd.append(parities(shingles))
                 sketches.append(count_sketch(shingles))
                 first, rare = first_shingles(shingles, *order.value) if len(shingles) else (shingles, 0.0)
                 firsts.append(first.view(np.int64))
                 rares.append(rare)
             longs = pa.list_(pa.int64())
-            columns = [pa.array(sizes, pa.int64()), pa.array(rares, pa.float64()), pa.array(digests, pa.binary()), pa.array(keys, longs), pa.array(sketches, pa.binary()), pa.array(firsts, longs)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n", "rare", "digest", "keys", "sketch", "firsts"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(rares, pa.float64()), pa.array(digests, pa.binary()), pa.array(keys, longs), pa.array(odd, longs), pa.array(sketches, pa.binary()), pa.array(firsts, longs)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n", "rare", "digest", "keys", "parity", "sketch", "firsts"])
 
-    columns = "doc_id long, n long, rare double, digest binary, keys array<long>, sketch binary, firsts array<long>"
+    columns = "doc_id long, n long, rare double, digest binary, keys array<long>, parity array<long>, sketch binary, firsts array<long>"
     return documents.select("doc_id", "text").mapInArrow(run, columns)
 
 
@@ -205,7 +213,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     groups = materialize(connected_components(grouped), "similar-groups").withColumnRenamed("node", "doc_id")
 
     # matrix: which shingles each group has, by the size of the documents they come from, and how early in the common order
-    members = join_measured(distinct.select("doc_id", "n", "sketch", "firsts"), groups, "doc_id", "left", 32)
+    members = join_measured(distinct.select("doc_id", "n", "parity", "sketch", "firsts"), groups, "doc_id", "left", 32)
     members = members.withColumn("group", F.coalesce("component", "doc_id"))
     spread = members.select("group", F.explode("firsts").alias("shingle")).groupBy("shingle")
     spread = spread.agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("shingle")
@@ -222,9 +230,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     first = F.coalesce(F.col("before") != F.col("other_before"), F.lit(True))
     met = entries.join(matrix, "shingle").where((F.col("other") < F.col("group")) & _close_sizes("n", "m") & enough & first)
     open_groups = met.select("doc_id", "other", "m").distinct()
-    opening = open_groups.join(members.select("doc_id", "n", "sketch"), "doc_id")
-    inside = members.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("sketch").alias("other_sketch"))
-    opened = opening.join(inside, ["other", "m"]).withColumnRenamed("doc_id", "a")
+    opening = open_groups.join(members.select("doc_id", "n", "parity", "sketch"), "doc_id")
+    inside = members.select(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"), F.col("parity").alias("other_parity"), F.col("sketch").alias("other_sketch"))
+    differ = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("other_parity", F.lit(i)))) for i in range(PARITY_LONGS))
+    possible = (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("n") + F.col("m"))
+    opened = opening.join(inside, ["other", "m"]).where(possible).withColumnRenamed("doc_id", "a")
     links = grouped.union(_links(documents, _possible_pairs(opened)))
 
     found = connected_components(links)
