@@ -8,10 +8,10 @@ group costs one partial row per task.
 Exact quantiles cannot be aggregated partially, and a built-in exact
 `percentile` keeps every distinct value of a group in one task.  Groups here
 are few and one may hold a large share of all rows, so `exact_quantiles`
-never gathers a group: it counts each distinct (group, value), range
-partitions those counts (which splits a hot group over many tasks), adds up
-the counts per slice to find the slice holding each wanted rank, and sorts
-only those slices to read the values at the ranks.
+never gathers a group.  It first counts values per bucket of nearly equal
+values, which shows the bucket and the place in it of each wanted rank.  Only
+the values of those buckets are then counted one by one and sorted, each
+bucket on its own.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ QUARTILE_COLUMNS = ("p25", "p50", "p75")
 DECILES = tuple(round(i / 10, 1) for i in range(1, 10))
 STAT_COLUMNS = ("count", "mean", "min", "p25", "p50", "p75", "max", "sem", "var", "std", "skew", "kurt")
 APPROX_ACCURACY = 10000
+#: Buckets per factor e.  At 64 a bucket spans 1.6 % of its amounts, so those around 10,000 have
+#: 16,000 different values in cents, however many rows there are.
+RESOLUTION = 64
+
 
 
 def group_values(facts: DataFrame, keys: Sequence[tuple[str, str]], value: str = "value") -> DataFrame:
@@ -85,10 +89,7 @@ def moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    probs: Sequence[float],
-    slices: int | None = None,
+    values: DataFrame, keys: Sequence[str], probs: Sequence[float], resolution: int = RESOLUTION
 ) -> DataFrame:
     """(keys, p, quantile): exact linear-interpolated quantiles of v.
 
@@ -96,52 +97,35 @@ def exact_quantiles(
     quantile is v[floor r] + (r - floor r)(v[ceil r] - v[floor r]); repeated
     values count each time.
 
-    No group is ever gathered in one task (see the module docstring).  Two
-    equal neighbours give their own value, also when they are infinite.
+    No group is ever gathered in one task (see the module docstring); a
+    greater `resolution` makes the buckets narrower.  Two equal neighbours
+    give their own value, also when they are infinite.
     """
     keys = list(keys)
-    spark = values.sparkSession
-    slices = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-
-    counted = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c"))
-    # The slice of a row is the range partition it landed in.  The table is
-    # written once, so every later branch sees the same slices and the
-    # counting is not repeated per branch.
-    ranged = materialize(
-        counted.repartitionByRange(slices, *[F.col(k) for k in keys], F.col("v")).withColumn(
-            "slice", F.spark_partition_id()
-        ),
-        "quantile_slices",
-    )
-
-    # Per (group, slice) counts: at most groups + slices rows, with the
-    # slice's first rank and the group's size.
-    per_slice = ranged.groupBy(*keys, "slice").agg(F.sum("c").alias("cnt"))
-    per_slice = per_slice.withColumn(
-        "start", F.sum("cnt").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("cnt")
-    ).withColumn("n", F.sum("cnt").over(Window.partitionBy(*keys)))
-
-    # The ranks either side of (n-1)p that fall into each slice.
     ps = F.array(*[F.lit(float(p)) for p in probs])
 
     def rank(p):
         return (F.col("n") - 1).cast("double") * p
 
+    # Buckets rise with their values.  Each gets its first rank, its group's
+    # size and the ranks either side of (n-1)p that fall into it.
+    bucketed = values.withColumn("bucket", F.floor(F.signum("v") * F.log1p(F.abs("v")) * resolution))
+    buckets = bucketed.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("cnt"))
+    buckets = buckets.withColumn(
+        "start", F.sum("cnt").over(Window.partitionBy(*keys).orderBy("bucket")) - F.col("cnt")
+    ).withColumn("n", F.sum("cnt").over(Window.partitionBy(*keys)))
     wanted = F.array_distinct(
         F.concat(F.transform(ps, lambda p: F.floor(rank(p))), F.transform(ps, lambda p: F.ceil(rank(p))))
     )
-    per_slice = per_slice.withColumn(
-        "ks", F.filter(wanted, lambda k: (k >= F.col("start")) & (k < F.col("start") + F.col("cnt")))
-    ).filter(F.size("ks") > 0)
-
-    # Sort only the slices that hold a wanted rank, each on its own; every
-    # row meets its slice's one summary row and keeps the ranks it covers.
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    rows = (
-        ranged.join(per_slice.select(*keys, "slice"), [*keys, "slice"], "left_semi")
-        .withColumn("upto", F.sum("c").over(in_slice))
-        .join(per_slice.select(*keys, "slice", "start", "n", "ks"), [*keys, "slice"])
-    )
+    held = F.filter(wanted, lambda k: (k >= F.col("start")) & (k < F.col("start") + F.col("cnt")))
+    buckets = buckets.select(*keys, "bucket", "start", "n", held.alias("ks")).filter(F.size("ks") > 0)
+    # Written, so that the planner knows how small the table is before it joins the values to it.
+    buckets = materialize(buckets, "quantile_buckets")
+
+    chosen = bucketed.join(buckets.select(*keys, "bucket"), [*keys, "bucket"], "left_semi")
+    counted = chosen.groupBy(*keys, "bucket", "v").agg(F.count(F.lit(1)).alias("c"))
+    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    rows = counted.withColumn("upto", F.sum("c").over(in_bucket)).join(buckets, [*keys, "bucket"])
     covered = F.filter(
         "ks",
         lambda k: (k - F.col("start") >= F.col("upto") - F.col("c")) & (k - F.col("start") < F.col("upto")),

@@ -64,22 +64,22 @@ def test_statistics_match_pandas(spark):
     ),
     st.integers(1, 9),
 )
-def test_exact_quantiles_any_slicing(spark, groups, slices):
-    got = exact_quantiles(values_frame(spark, groups), ["g"], DECILES, slices=slices).collect()
+def test_exact_quantiles_at_any_resolution(spark, groups, resolution):
+    got = exact_quantiles(values_frame(spark, groups), ["g"], DECILES, resolution).collect()
     assert len(got) == len(groups) * len(DECILES)
     for r in got:
         expected = float(np.quantile(np.array(groups[r["g"]]), r["p"], method="linear"))
         assert r["quantile"] == pytest.approx(expected, abs=1e-9)
 
 
-def test_hot_group_is_split_over_slices(spark):
+def test_quantiles_of_a_hot_group(spark):
     rows = [("hot", float(i % 997)) for i in range(20000)] + [("cold", float(i)) for i in range(10)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, ["g"], [0.1, 0.5, 0.99], slices=16).collect()}
+    got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, ["g"], [0.1, 0.5, 0.99]).collect()}
     hot = np.array([v for g, v in rows if g == "hot"])
     for p in (0.1, 0.5, 0.99):
         assert got[("hot", p)] == pytest.approx(np.quantile(hot, p))
-    plan = exact_quantiles(df, ["g"], [0.5], slices=16)._jdf.queryExecution().executedPlan().toString()
+    plan = exact_quantiles(df, ["g"], [0.5])._jdf.queryExecution().executedPlan().toString()
     assert "percentile" not in plan.lower()
 
 
