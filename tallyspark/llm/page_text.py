@@ -24,9 +24,12 @@ from tallyspark.llm.tables import read_table
 SKIPPED = frozenset(
     "script style noscript template head nav header footer aside form button select textarea iframe svg canvas dialog menu".split()
 )
-#: Words in class, id or role that mark menus, notices, adverts and reader comments.
+#: Elements that a page's head may hold; any other ends it.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Words in class, id or role that mark menus, notices, adverts and reader comments.  Names such as
+#: `has-sidebar` or `no-comments` say what stands beside an element, or does not, and mark nothing.
 FURNITURE = regex.compile(
-    r"(?i)(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|"
+    r"(?i)(?<!\S)(?!(?:has|no|with|without|hide|show|is)[_-])(?:[^\s_-]*[_-]+)*(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|"
     r"cookies?|consent|notice|newsletter|subscribe|popup|modal|social|share|related|comments?|disqus|replies|"
     r"complementary|contentinfo|search)(?=$|[\s_-])"
 )
@@ -45,6 +48,8 @@ CLOSES |= {
     "td": frozenset({"td", "th"}),
     "th": frozenset({"td", "th"}),
 }
+#: Blocks that hold running text themselves.
+PARAGRAPHS = frozenset("blockquote dl h1 h2 h3 h4 h5 h6 ol p pre ul".split())
 #: Elements that a page's author marks as its content.
 CONTENT = frozenset({"article", "main"})
 CONTAINERS = frozenset("article aside blockquote body div footer form header main nav ol section table td th ul".split())
@@ -69,6 +74,8 @@ class TreeBuilder(HTMLParser):
         self.elements = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.at.tag == "head" and tag not in HEAD_PARTS:
+            self._end_head()
         if tag in ("html", "body"):
             return
         ends, node = CLOSES.get(tag, ()), self.at
@@ -87,6 +94,14 @@ class TreeBuilder(HTMLParser):
         if tag not in EMPTY_ELEMENTS:
             self.at = element
 
+    def _end_head(self) -> None:
+        """Leave the head, whose end tag may be missing."""
+        node = self.at
+        while node is not None and node.tag != "head":
+            node = node.parent
+        if node is not None:
+            self.at = node.parent
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
@@ -100,6 +115,8 @@ class TreeBuilder(HTMLParser):
             self.at = node.parent
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self._end_head()
         self.at.children.append(data)
 
 
@@ -164,9 +181,17 @@ def _chosen(elements: list[Element]) -> set[int]:
     while node is not None:
         above.add(id(node))
         node = node.parent
-    for element in elements:  # beside the path, whole parts as dense as the path's sparsest element
+    passed = False
+    for element in elements:
+        passed = passed or element.parent is body and id(element) in above
         beside = element.parent is not None and id(element.parent) in above and id(element) not in above
-        if beside and not element.skipped and element.chars and element.density >= threshold and element.tag in BLOCKS:
+        if not beside or element.skipped or not element.chars or element.tag not in BLOCKS:
+            continue
+        # Whole parts as dense as the path's sparsest element are text.  So are the title and short
+        # paragraphs of an article without a marked element, unless they are mostly links or
+        # stand at the end of the body.
+        plain = element.tag in PARAGRAPHS and not (passed and element.parent is body) and 2 * element.link_chars < element.chars
+        if element.density >= threshold or plain and best.tag not in CONTENT:
             chosen.add(id(element))
     return chosen
 

@@ -161,6 +161,22 @@ def test_sparse_parts_of_an_article_stay():
     assert page_text.main_text(f"<main><h1>Above</h1>{article}</main>").split("\n") == ["Above", *lines]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body>{}</body></html>",
+        "<head><title>T</title><script>x()</script><div>{}</div>",
+        "<head><title>T</title></head><body><div class='content has-sidebar'>{}</div><div class='left-sidebar'>Links</div></body>",
+        "<body><div class='post no-comments'>{}</div><div class='comments'><p>A reader writes</p></div></body>",
+        "<body><div id='nav'><a href=x>Home</a></div><div>{}<ul><li><a href=y>More pages</a></li></ul></div></body>",
+    ],
+)
+def test_articles_in_plain_elements_stay_whole(page):
+    body = "<div>" + f"<p>{'long ' * 60}</p>" * 5 + "</div>"
+    lines = ["A title", "An introduction.", *[" ".join(["long"] * 60)] * 5]
+    assert page_text.main_text(page.format(f"<h1>A title</h1><p>An introduction.</p>{body}")).split("\n") == lines
+
+
 def test_page_rows_stay_whole(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", "<p>a b</p>", "x"), (2, "u", "<p>a b</p>", "x")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, page_text.extract_pages(pages).collect()), key=str) == [(1, None, "", 0), (2, "u", "a b", 3), (2, "u", "a b", 3)]
