@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions import is_country_label
+from tallyspark.functions import is_country_label, month_start
 from tallyspark.operators.facts import CURRENT_FACTS_SQL, current_facts, has_value
 from tallyspark.session import materialize
 from tallyspark.sources.tables import read_billing_facts
@@ -177,6 +177,12 @@ def statistics_by_segment_period(facts: DataFrame) -> DataFrame:
     return describe_statistics(group_values(facts, SEGMENT_PERIOD), ["Segment", "Period"])
 
 
+def segment_statistics_by_month(facts: DataFrame) -> DataFrame:
+    """The report statistics per segment and calendar month of the billing date."""
+    dated = facts.withColumn("month", month_start(F.col("bill_date")))
+    return describe_statistics(group_values(dated, [*SEGMENT, ("month", "month")]), ["Segment", "month"])
+
+
 def segment_describe(facts: DataFrame) -> DataFrame:
     return segment_statistics(facts).select("Segment", "count", "mean", "min", "p25", "p50", "p75", "max", "std")
 
@@ -266,6 +272,10 @@ def statistics_by_segment_period_job(spark: SparkSession, tables_dir: str) -> Da
     return statistics_by_segment_period(read_billing_facts(spark, tables_dir))
 
 
+def segment_statistics_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segment_statistics_by_month(read_billing_facts(spark, tables_dir))
+
+
 def segment_describe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment_describe(read_billing_facts(spark, tables_dir))
 
@@ -316,6 +326,10 @@ STATISTICS_BY_COUNTRY_SQL = _stats_sql("SELECT * FROM billing_facts", [("Countri
 STATISTICS_BY_SEGMENT_PERIOD_SQL = _stats_sql(
     "SELECT * FROM billing_facts", [("Segment", "segment"), ("Period", "period")]
 )
+SEGMENT_STATISTICS_BY_MONTH_SQL = _stats_sql(
+    "SELECT *, CAST(date_trunc('month', bill_date) AS TIMESTAMP) AS bill_month FROM billing_facts",
+    [("Segment", "segment"), ("month", "bill_month")],
+)
 SEGMENT_DESCRIBE_SQL = (
     "SELECT Segment, count, mean, min, p25, p50, p75, max, std FROM (" + SEGMENT_STATISTICS_SQL + ")"
 )

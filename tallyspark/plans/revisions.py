@@ -244,24 +244,38 @@ def redelivered_sheets(sheets: DataFrame, records: DataFrame) -> DataFrame:
 DIFF_KEY = ["segment", "period", "bill_type", "subtype", "bill_date"]
 
 
-def sheet_revision_diff(sheets: DataFrame, records: DataFrame, layout: SheetLayout = LAYOUT) -> DataFrame:
-    """Amounts that changed between consecutive valid revisions of a name.
+def compared_files(sheets: DataFrame, rejected: DataFrame) -> DataFrame:
+    """(sheet_name, sheet_id, roles): one valid file per revision, for names with several.
 
-    Each revision is represented by one valid file.  Its cells count as new
-    amounts of that revision and as old amounts of the next one, so a single
-    grouping per (segment, period, bill_type, subtype, bill_date) compares them.
+    Each revision is compared with the valid one before it.  A role names the
+    revision, the previous one and whether this file is the new side; most
+    files are the new side once and the old side of the next revision.
     """
-    rejected = sheet_validation(sheets, records, layout).select("sheet_id").distinct()
     per_rev = (
         valid_files(sheets, rejected)
         .groupBy("sheet_name", "revision")
         .agg(F.max_by(F.col("sheet_id"), F.struct(F.col("exported_at"), -F.col("sheet_id"))).alias("sheet_id"))
     )
     by_revision = Window.partitionBy("sheet_name").orderBy("revision")
-    as_new = F.when(F.lag("revision").over(by_revision).isNotNull(), F.struct("revision", F.lit(True).alias("is_new")))
-    following = F.lead("revision").over(by_revision)
-    as_old = F.when(following.isNotNull(), F.struct(following.alias("revision"), F.lit(False).alias("is_new")))
-    roles = per_rev.select("sheet_name", "sheet_id", F.array_compact(F.array(as_new, as_old)).alias("roles")).filter(F.size("roles") > 0)
+
+    def role(revision: F.Column, previous: F.Column, is_new: bool) -> F.Column:
+        both = F.struct(revision.alias("revision"), previous.alias("previous_revision"), F.lit(is_new).alias("is_new"))
+        return F.when(revision.isNotNull() & previous.isNotNull(), both)
+
+    revision = F.col("revision")
+    as_new = role(revision, F.lag("revision").over(by_revision), True)
+    as_old = role(F.lead("revision").over(by_revision), revision, False)
+    return per_rev.select("sheet_name", "sheet_id", F.array_compact(F.array(as_new, as_old)).alias("roles")).filter(F.size("roles") > 0)
+
+
+def sheet_revision_diff(sheets: DataFrame, records: DataFrame, layout: SheetLayout = LAYOUT) -> DataFrame:
+    """Amounts that changed between consecutive valid revisions of a name.
+
+    A file's cells count as new amounts of its revision and as old amounts of
+    the next one, so a single grouping per (segment, period, bill_type,
+    subtype, bill_date) compares them.
+    """
+    roles = compared_files(sheets, sheet_validation(sheets, records, layout).select("sheet_id").distinct())
     cells = normalize(records.join(roles, "sheet_id", "left_semi"), None, layout).join(roles, "sheet_id")
     cells = cells.select("sheet_name", *DIFF_KEY, "value", F.inline("roles"))
 
@@ -381,13 +395,14 @@ SELECT g.sheet_name, g.revision, g.files,
        g.first_arrived_at, g.last_arrived_at
 FROM g
 """
+REVISION_FILES_SQL = f"""
+SELECT sheet_name, revision, sheet_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY sheet_name, revision ORDER BY exported_at DESC, sheet_id) AS rn
+  FROM sheets WHERE sheet_id NOT IN ({_REJECTED})
+) WHERE rn = 1
+"""
 SHEET_REVISION_DIFF_SQL = f"""
-WITH v AS (
-  SELECT sheet_name, revision, sheet_id FROM (
-    SELECT *, row_number() OVER (PARTITION BY sheet_name, revision ORDER BY exported_at DESC, sheet_id) AS rn
-    FROM sheets WHERE sheet_id NOT IN ({_REJECTED})
-  ) WHERE rn = 1
-), v2 AS (
+WITH v AS ({REVISION_FILES_SQL}), v2 AS (
   SELECT *, lag(revision) OVER (PARTITION BY sheet_name ORDER BY revision) AS prev_revision FROM v
 ), s AS (
   SELECT v2.sheet_name, v2.revision, v2.prev_revision, segment, period, bill_type, subtype, bill_date, sum(value) AS amount

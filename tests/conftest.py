@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("billing_facts", "sheets", "sheet_records")
+TABLES = ("billing_facts", "sheets", "sheet_records", "label_assignments")
 
 
 @pytest.fixture(scope="session")
