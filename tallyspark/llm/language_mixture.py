@@ -24,8 +24,6 @@ TRAINING_DOCUMENTS = 20_000
 #: Trigrams are hashed to so many classes.
 CLASSES = 1 << 16
 EM_STEPS, EM_TOLERANCE = 20, 1e-3
-#: A language with a smaller share of the full mixture is not tried.
-MIN_SHARE = 0.02
 #: Log-likelihood that one more language must gain, times the logarithm of the number of trigrams.
 PENALTY = 3.0
 UNDETERMINED = "und"
@@ -101,13 +99,17 @@ def infer_languages(log_likely: np.ndarray, classes: np.ndarray, counts: np.ndar
     chosen = [int(np.argmax(counts @ rows))]
     weights, fit = _proportions(likely[:, chosen], counts)
     every, _ = _proportions(likely, counts)
+    cost = PENALTY * np.log(1 + counts.sum())
     for candidate in np.argsort(-every, kind="stable").tolist():
         if candidate in chosen:
             continue
-        if every[candidate] < MIN_SHARE:
-            break
-        more, better = _proportions(likely[:, [*chosen, candidate]], counts)
-        if better - fit <= PENALTY * np.log(1 + counts.sum()):
+        tried = likely[:, [*chosen, candidate]]
+        # The fit is concave in the proportions, so its slopes bound what the candidate can gain.
+        slopes = (counts / (likely[:, chosen] @ weights)) @ tried
+        if slopes.max() - counts.sum() <= cost:
+            continue
+        more, better = _proportions(tried, counts)
+        if better - fit <= cost:
             continue  # a relative of a chosen language can hide one with a smaller share
         chosen, weights, fit = [*chosen, candidate], more, better
     return dict(zip(chosen, weights.tolist()))

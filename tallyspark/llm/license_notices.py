@@ -64,7 +64,7 @@ class Notice:
 
     @staticmethod
     def of(phrase: str, label: str) -> Notice:
-        errors = min(MAX_ERRORS, len(phrase) // CHARACTERS_PER_ERROR) if len(phrase) > 2 * CHARACTERS_PER_ERROR else 0
+        errors = min(MAX_ERRORS, len(phrase) // CHARACTERS_PER_ERROR)
         return Notice(phrase, label, errors, regex.compile(rf"(?b)(?<= )(?:{regex.escape(phrase)}){{e<={errors}}}(?= )"))
 
     def matches(self, padded: str, start: int, stop: int) -> Iterator[regex.Match]:
@@ -82,6 +82,15 @@ class Notice:
         return [(a, self.phrase[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def _count_spaces(text: str, places: list[tuple]) -> Iterator[tuple]:
+    """The places in text order, their starts replaced by the number of spaces before them; reads the text once."""
+    at = spaces = 0
+    for start, *rest in sorted(places):
+        spaces += text.count(" ", at, start)
+        at = start
+        yield spaces, *rest
+
+
 class NoticeFinder:
     def __init__(self, notices: dict[str, str]):
         self.notices = [Notice.of(*item) for item in notices.items()]
@@ -108,15 +117,16 @@ class NoticeFinder:
                     spans[-1][1] = max(spans[-1][1], stop)
                 else:
                     spans.append([start, stop])
-        places = set()
+        found = []
         for k, spans in windows.items():
             notice = self.notices[k]
             for start, stop in spans:
                 for match in notice.matches(padded, start, min(stop, len(padded))):
                     if _DIGITS.findall(match[0]) == _DIGITS.findall(notice.phrase):  # a wrong version is another license
-                        found = match[0].strip()
-                        first = padded.count(" ", 0, match.start() + len(match[0]) - len(match[0].lstrip())) - 1
-                        places.add((first, found.count(" ") + 1, notice.label, sum(match.fuzzy_counts), len(notice.phrase)))
+                        start_at = match.start() + len(match[0]) - len(match[0].lstrip())
+                        n_words = match[0].strip().count(" ") + 1
+                        found.append((start_at, n_words, notice.label, sum(match.fuzzy_counts), len(notice.phrase)))
+        places = {(before - 1, *rest) for before, *rest in _count_spaces(padded, found)}
         return [(label, first, count, errors, length) for first, count, label, errors, length in sorted(places)]
 
 
@@ -125,9 +135,9 @@ def _base_places(words: str) -> list[tuple[int, str]]:
     for phrase, label in BASE_NOTICES.items():
         at = padded.find(f" {phrase} ")
         while at >= 0:
-            places.append((padded.count(" ", 0, at), label))
+            places.append((at, label))
             at = padded.find(f" {phrase} ", at + 1)
-    return sorted(places)
+    return list(_count_spaces(padded, places))
 
 
 _PLACE = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64()), ("errors", pa.int64())])

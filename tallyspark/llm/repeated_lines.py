@@ -254,18 +254,18 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     Null and empty texts stay as they are; a text of nothing but repeated lines
     becomes empty.  No row is dropped.
     """
-    columns = documents.columns
-    repeated = repeated_lines(documents).select(F.col("doc_id").alias("_repeated_doc"), F.col("lines").alias("_repeated_lines"))
-    size = 24 + 4 * F.size("_repeated_lines")
-    joined = join_measured(documents, repeated, documents["doc_id"] == repeated["_repeated_doc"], "left", size)
+    repeated = repeated_lines(documents).select(F.col("doc_id").alias("repeated_doc"), F.col("lines").alias("repeated"))
+    rows = documents.select(F.struct("*").alias("row"))  # its columns may have any names
+    joined = join_measured(rows, repeated, F.col("row.doc_id") == F.col("repeated_doc"), "left", 24 + 4 * F.size("repeated"))
 
     def kept(lines: Column) -> Column:  # array_except hashes the numbers, so a text of many short lines takes linear time
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_repeated_lines")
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeated")
         return F.array_join(F.transform(numbers, lambda i: lines[i]), "\n")
 
-    split_once = F.transform(F.array(F.split("text", "\n")), kept)[0]
-    text = F.when(F.col("_repeated_lines").isNull() | F.col("text").isNull(), F.col("text")).otherwise(split_once)
-    return joined.withColumn("text", text).select(*columns)
+    text = F.col("row.text")
+    split_once = F.transform(F.array(F.split(text, "\n")), kept)[0]
+    text = F.when(F.col("repeated").isNull() | text.isNull(), text).otherwise(split_once)
+    return joined.select(*[(text if c == "text" else F.col("row").getField(c)).alias(c) for c in documents.columns])
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

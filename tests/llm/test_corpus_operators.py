@@ -134,6 +134,14 @@ def test_edit_distance_and_segments():
             assert int(turned[0] ^ turned[1]).bit_count() <= 4 * edits(a, b)
 
 
+def test_line_removal_keeps_columns_of_any_name(spark):
+    rows = [(1, "a line\nanother", 1, "x", None), (2, "a line\nmore", 2, None, "y"), (3, None, 3, "z", "z")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, repeated long, `row` string, `a.b` string")
+    found = repeated_lines.remove_repeated_lines(documents)
+    assert found.columns == documents.columns
+    assert sorted(map(tuple, found.collect())) == [rows[0], (2, "more", *rows[1][2:]), rows[2]]
+
+
 def test_repeated_lines_equal_brute_force(spark):
     rng = random.Random(8)
     lines = ["".join(rng.choices("abcdef ", k=rng.randint(15, 40))) for _ in range(30)]

@@ -92,6 +92,27 @@ def test_license_notices(spark):
     assert all(r.labels == "" and r.score == 0 and r.first_word is None for r in rows[2:])
 
 
+def test_base_notices_equal_a_search_word_by_word(spark):
+    rng = random.Random(11)
+    parts = [*license_notices.BASE_NOTICES, "under the", "mit", "license", "cc", "by", "Version 2", "x"]
+    texts = [rng.choice([" ", "-", "\n"]).join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(200)]
+    found = license_notices.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in found:
+        spoken = re.findall(r"[a-z0-9]+", texts[row.doc_id].lower())
+        places = [
+            (i, label)
+            for phrase, label in license_notices.BASE_NOTICES.items()
+            for i in range(len(spoken))
+            if spoken[i : i + phrase.count(" ") + 1] == phrase.split()
+        ]
+        starts = [i for i, _ in places]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word) == (len(spoken), len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(sorted({label for _, label in places}))
+        assert {label for _, label in places} <= set(row.labels.split(","))
+        exact = {(p.first_word, p.label) for p in row.places if p.errors == 0}
+        assert all(spoken[i] in {phrase.split()[0] for phrase in license_notices.BASE_NOTICES | license_notices.MORE_NOTICES} for i, _ in exact)
+
+
 def test_license_notices_beside_closer_ones():
     finder = license_notices.NoticeFinder({"mozilla public license": "mpl", "apache license version 2": "apache-2"})
     words = "mozila public license mozilla public license mozilla publik license"  # misspelt for this test
