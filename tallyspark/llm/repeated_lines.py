@@ -6,6 +6,10 @@ unchanged, at a place that the two lengths narrow down.  Segments and the
 substrings that may match them meet in a join; a sketch of each line's letter
 pairs rules out most chance meetings, and a banded bit-parallel edit distance
 decides on the others.
+
+Many lines of one template share a segment.  What is left of two similar lines
+without a segment they share is as similar as they are, so the lines under a
+crowded key are filed again by what is left of them, until each key files few.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +30,16 @@ from tallyspark.session import materialize
 MAX_EDITS = 2
 #: Shorter lines, without the white space around them, repeat only lines equal to them.
 MIN_CHARACTERS = 20
+#: Lines that a key may file before they are filed again by what else they hold.
+CROWD = 50
+#: How much shorter a similar line may be, which of its segments is unchanged, and how far edits may have moved that.
+#: Edits before a segment move it by their number at most, and so do those behind it.
+PROBES = [
+    (less, slot, shift)
+    for less in range(MAX_EDITS + 1)
+    for slot in range(MAX_EDITS + 1)
+    for shift in range(max(-slot, less - MAX_EDITS + slot), min(slot, less + MAX_EDITS - slot) + 1)
+]
 #: Characters after which a text may be cut at the next line break, to be read in parts.
 PIECE = BLOCK // 4
 
@@ -48,27 +63,22 @@ class Lines:
     def hashes(self) -> np.ndarray:
         return run_hashes(self.sums, self.start, self.start + self.length)
 
-    def _keys(self, shift: int, less: int, slot: int) -> np.ndarray:
-        """Hash of what stands `shift` behind the place that a segment has in lines `less` characters shorter."""
+    def segments(self, less: int, slot: int, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What stands `shift` behind the place that a segment has in lines `less` characters shorter: start, size and key."""
         length = np.maximum(self.length - less, 0)
         cut = slot * length // (MAX_EDITS + 1)
         size = (slot + 1) * length // (MAX_EDITS + 1) - cut
-        start = self.start + np.clip(cut + shift, 0, self.length - size)
-        return run_hashes(self.sums, start, start + size) ^ mix((length * (MAX_EDITS + 1) + slot).astype(np.uint64))
+        at = np.clip(cut + shift, 0, self.length - size)
+        content = run_hashes(self.sums, self.start + at, self.start + at + size)
+        return at, size, content ^ mix((length * (MAX_EDITS + 1) + slot).astype(np.uint64))
 
     def segment_keys(self) -> np.ndarray:
         """Where each line is filed: by its length, and the place and content of its MAX_EDITS + 1 segments."""
-        return np.stack([self._keys(0, 0, slot) for slot in range(MAX_EDITS + 1)], axis=1)
+        return np.stack([self.segments(0, slot, 0)[2] for slot in range(MAX_EDITS + 1)], axis=1)
 
     def probe_keys(self) -> np.ndarray:
         """Where lines of the same length or a little less are filed that may be similar to each line."""
-        found = []
-        for less in range(MAX_EDITS + 1):
-            for slot in range(MAX_EDITS + 1):
-                # edits before the segment move it by their number at most, and so do those behind it
-                behind = MAX_EDITS - slot
-                found += [self._keys(shift, less, slot) for shift in range(max(-slot, less - behind), min(slot, less + behind) + 1)]
-        return np.stack(found, axis=1)
+        return np.stack([self.segments(*probe)[2] for probe in PROBES], axis=1)
 
     def pair_sketches(self) -> np.ndarray:
         """64 parities of letter pairs for each line; an edit turns four of them at most."""
@@ -206,16 +216,82 @@ def _per_document(places: DataFrame, name: str) -> DataFrame:
     return materialize(places.groupBy("doc_id").agg(F.collect_set("line").alias("lines")), name)
 
 
-def _similar_lines(documents: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Of the lines in `firsts` (doc_id, line), those that are similar to an earlier one."""
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, about BLOCK characters of `content` at a time."""
+    part = np.cumsum(pc.utf8_length(batch.column("content")).to_numpy().astype(np.int64)) // BLOCK
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+    for begin, end in zip(cuts, cuts[1:]):
+        yield batch.slice(begin, end - begin)
 
-    keys = materialize(_filed_lines(documents, _per_document(firsts, "line-firsts")), "line-keys")
-    filed = keys.where("not probe").select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "line", "sketch", "n")))
+
+def _filed_again(rows: DataFrame) -> DataFrame:
+    """`rows` under keys made of their key and a segment of their content, which then lacks that segment.
+
+    Rows that probe are repeated for each of PROBES; `less` is how much shorter
+    the lines under their key are, and null if that is still open.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches if len(batch) for part in _parts(batch)):
+            contents = part.column("content").to_pylist()
+            length = np.array([len(c) for c in contents])
+            codes = mix(np.frombuffer("".join(contents).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64) + np.uint64(1))
+            lines = Lines(codes, running_sums(codes), np.arange(len(length)), np.zeros_like(length), np.cumsum(length) - length, length)
+            group = mix(part.column("key").to_numpy().view(np.uint64))
+            probe = part.column("probe").to_numpy(zero_copy_only=False)
+            known = pc.fill_null(part.column("less"), -1).to_numpy()
+            for less, slot, shift in PROBES:
+                wanted = np.flatnonzero(np.where(probe, (known == less) | (known < 0), less == 0 and shift == 0))
+                at, size, keys = lines.segments(less, slot, shift)
+                rests = [contents[i][: at[i]] + contents[i][at[i] + size[i] :] for i in wanted]
+                new = {"key": _signed((keys ^ group)[wanted]), "less": pa.array(np.full(len(wanted), less), pa.int32()), "content": pa.array(rests, pa.string())}
+                same = part.take(pa.array(wanted))
+                yield pa.RecordBatch.from_arrays([new.get(c, same.column(c)) for c in same.schema.names], same.schema.names)
+
+    return rows.mapInArrow(run, rows.schema)
+
+
+def _crowded_keys(keys: DataFrame) -> DataFrame:
+    return materialize(keys.where("not probe").groupBy("key").count().where(F.col("count") > CROWD).select("key"), "line-crowded")
+
+
+def _meetings(keys: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Pairs of lines (later, earlier) that meet under a key that is not crowded and may be similar."""
+    filed = join_measured(keys.where("not probe"), crowded, "key", "left_anti", 24)
+    filed = filed.select("key", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "line", "sketch", "n")))
     place, other = F.struct("doc_id", "line"), F.struct(F.col("other_doc_id").alias("doc_id"), F.col("other_line").alias("line"))
     close = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch"))) <= 4 * MAX_EDITS
     once = (F.col("other_n") < F.col("n")) | ((F.col("other_n") == F.col("n")) & (other < place))
     met = keys.where("probe").join(filed, "key").where(close & once)
-    pairs = materialize(met.select(F.greatest(place, other).alias("later"), F.least(place, other).alias("earlier")).distinct(), "line-pairs")
+    return met.select(F.greatest(place, other).alias("later"), F.least(place, other).alias("earlier"))
+
+
+def candidate_pairs(documents: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Pairs (later, earlier) of the lines in `firsts` (doc_id, line) that may be similar; no similar pair is missing.
+
+    A line meets at most CROWD others under a key, or as many as there are
+    texts of MAX_EDITS characters where lines differ in no more than those.
+    """
+    keys = materialize(_filed_lines(documents, _per_document(firsts, "line-firsts")), "line-keys")
+    crowded = _crowded_keys(keys)
+    pairs = _meetings(keys, crowded)
+    if not crowded.isEmpty():
+        lines = join_measured(keys, crowded, "key", "left_semi", 24).select("doc_id", "line", "sketch", "n").dropDuplicates(["doc_id", "line"])
+        lines = materialize(lines, "line-crowds")
+        texts = _line_texts(documents, _per_document(lines, "line-crowd-places")).dropDuplicates(["doc_id", "line"])
+        roles = F.explode(F.array(F.lit(False), F.lit(True))).alias("probe")
+        whole = lines.join(texts, ["doc_id", "line"]).select("*", roles, F.lit(0).cast("long").alias("key"), F.lit(None).cast("int").alias("less"))
+        keys = _filed_again(whole)
+    while not crowded.isEmpty():
+        keys = materialize(_filed_again(join_measured(keys, crowded, "key", "left_semi", 24)), "line-keys-again")
+        crowded = _crowded_keys(keys.where(F.char_length("content") > MAX_EDITS))
+        pairs = pairs.union(_meetings(keys, crowded))
+    return materialize(pairs.distinct(), "line-pairs")
+
+
+def _similar_lines(documents: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Of the lines in `firsts` (doc_id, line), those that are similar to an earlier one."""
+    pairs = candidate_pairs(documents, firsts)
     ends = pairs.select("later.*").union(pairs.select("earlier.*")).distinct()
     texts = materialize(_line_texts(documents, _per_document(ends, "line-ends")), "line-texts")
     texts = texts.dropDuplicates(["doc_id", "line"]).select(F.struct("doc_id", "line").alias("place"), "content")

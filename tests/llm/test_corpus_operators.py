@@ -177,6 +177,39 @@ def test_short_lines_are_removed_only_if_equal(spark):
     assert [r.text for r in found] == ["Share\n\nOne.", " \nshare\n\nTwo!", None, "", "x\n"]
 
 
+def template_lines(n, digits, seed=3):
+    """Different lines of one template, made for these tests."""
+    rng = random.Random(seed)
+    numbers = rng.sample(range(10**digits), n)
+    return [(i, f"Reference {number:0{digits}} of the {'' if i % 5 else 'last '}annual report", 1, 1) for i, number in enumerate(numbers)]
+
+
+def test_lines_of_one_template_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "CROWD", 2)
+    rows = template_lines(150, 4)
+    rows += [(150, f"{rows[7][1]}\n{rows[9][1]}s", 1, 1), (151, rows[3][1][1:-1], 1, 1)]
+    expected, seen = {}, []
+    for doc_id, text, *_ in rows:
+        lines = text.split("\n")
+        kept = []
+        for line in lines:
+            if not any(edits(line, old) <= 2 for old in seen):
+                kept.append(line)
+            seen.append(line)
+        expected[doc_id] = "\n".join(kept)
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, DOCUMENT))
+    assert {r.doc_id: r.text for r in found.collect()} == expected
+
+
+def test_pairs_of_one_template_grow_with_its_lines(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "CROWD", 5)
+    counts = []
+    for n in (600, 2_400):
+        documents = spark.createDataFrame(template_lines(n, 9), DOCUMENT)
+        counts.append(repeated_lines.candidate_pairs(documents, documents.select("doc_id", F.lit(0).alias("line"))).count())
+    assert counts[1] <= 6 * counts[0], counts
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in np.round(rng.normal(size=10), 1)]) for i in range(300)]
