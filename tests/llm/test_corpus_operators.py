@@ -201,13 +201,11 @@ def test_lines_of_one_template_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
-def test_pairs_of_one_template_grow_with_its_lines(spark, monkeypatch):
+def test_lines_of_one_template_do_not_all_meet(spark, monkeypatch):
     monkeypatch.setattr(repeated_lines, "CROWD", 5)
-    counts = []
-    for n in (600, 2_400):
-        documents = spark.createDataFrame(template_lines(n, 9), DOCUMENT)
-        counts.append(repeated_lines.candidate_pairs(documents, documents.select("doc_id", F.lit(0).alias("line"))).count())
-    assert counts[1] <= 6 * counts[0], counts
+    documents = spark.createDataFrame(template_lines(2_400, 9), DOCUMENT)
+    pairs = repeated_lines.candidate_pairs(documents, documents.select("doc_id", F.lit(0).alias("line")))
+    assert pairs.count() < 5 * 2_400
 
 
 def test_nearest_vectors_equal_brute_force(spark):
