@@ -250,3 +250,42 @@ def test_mix_meets_its_weights(spark):
     chosen = ["doc_id", "epoch"]
     assert sorted(map(tuple, mixed.select(chosen).collect())) == sorted(map(tuple, again.select(chosen).collect()))
     assert token_mixing.mix(documents.limit(0), levels, {}).count() == 0
+
+
+def shares(capacities, weights, budget):
+    """The budget of each sibling: full groups take what they have, the others share the rest by weight."""
+    budget, given, unfilled = min(budget, sum(capacities.values())), {}, set(capacities)
+    while True:
+        left, weight = budget - sum(given.values()), sum(weights.get(g, 1.0) for g in unfilled)
+        full = {g for g in unfilled if capacities[g] * weight <= weights.get(g, 1.0) * left}
+        if not full:
+            return given | {g: left * weights.get(g, 1.0) / weight for g in unfilled}
+        given |= {g: capacities[g] for g in full}
+        unfilled -= full
+
+
+def test_chosen_documents_equal_brute_force(spark):
+    rng = random.Random(12)
+    rows = [(i, "word " * rng.randint(0, 30), rng.choice("aab"), rng.choice("xxxxyz")) for i in range(600)]
+    rows += [rows[5], (601, None, "a", "x"), (602, "one", None, "x")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, top string, leaf string")
+    weights = {"top": {"b": 5.0}, "leaf": {"z": 4.0}}
+    mixed = token_mixing.mix(documents, {"top": F.col("top"), "leaf": F.col("leaf")}, weights, target_share=1.2, max_epochs=3)
+
+    places = [token_mixing._order(F.lit(epoch), token_mixing.SEED).alias(f"at{epoch}") for epoch in range(4)]
+    order = {r[0]: r[1:] for r in documents.select("doc_id", *places).collect()}
+    leaves = {}
+    for doc_id, text, top, leaf in rows:
+        if n := len((text or "").split()):
+            leaves.setdefault(top or "", {}).setdefault(leaf, []).append((doc_id, n))
+    sizes = {top: {leaf: sum(n for _, n in held) for leaf, held in below.items()} for top, below in leaves.items()}
+    total = sum(sum(below.values()) for below in sizes.values())
+    expected = []
+    for top, budget in shares({t: 3 * sum(s.values()) for t, s in sizes.items()}, weights["top"], 1.2 * total).items():
+        for leaf, part in shares({g: 3 * n for g, n in sizes[top].items()}, weights["leaf"], budget).items():
+            held, epochs = leaves[top][leaf], int(part // sizes[top][leaf])
+            for doc_id, _ in held:
+                before = sum(n for other, n in held if order[other][epochs] < order[doc_id][epochs])
+                more = before < part - epochs * sizes[top][leaf]
+                expected += [(doc_id, epoch) for epoch in range(1, epochs + more + 1)]
+    assert sorted(map(tuple, mixed.select("doc_id", "epoch").collect())) == sorted(expected)
