@@ -243,3 +243,26 @@ def test_good_documents_stay_with_their_columns(spark, data_root):
     poor = [r.kept for r in verdicts if r.quality == 0]
     assert np.mean(good) > 0.98 and np.mean(poor) < 0.2
     assert quality_rules.keep_good_documents(documents.limit(0), labels.limit(0)).count() == 0
+
+
+def test_verdicts_equal_rules_applied_row_by_row(spark):
+    rng = np.random.default_rng(3)
+    features = quality_rules.FEATURES
+    rules = [
+        tuple(quality_rules.Condition(str(rng.choice(features)), bool(rng.random() < 0.5), int(rng.integers(1, 8)) / 8) for _ in range(n))
+        for n in (3, 2, 3, 1)
+    ]
+    rows = []
+    for i in range(400):  # eighths, so that values often equal a threshold
+        n_words = int(rng.integers(5, 60))
+        rows.append((i, n_words, int(rng.integers(0, n_words // 3 + 1)), *(int(v) / 8 for v in rng.integers(0, 9, len(features)))))
+    schema = "doc_id long, n_words long, n_repeat_words long, " + ", ".join(f"{f} double" for f in features)
+    expected = set()
+    for doc_id, n_words, n_repeated, *values in rows:
+        value = dict(zip(features, values))
+        held = [all(value[c.feature] >= c.threshold if c.at_least else value[c.feature] <= c.threshold for c in rule) for rule in rules]
+        failed = n_words < 10 or n_repeated / n_words > 0.2
+        expected.add((doc_id, failed, held.index(True) + 1 if any(held) else None, not failed and not any(held)))
+    judged = quality_rules.judge(spark.createDataFrame(rows, schema), rules)
+    assert set(map(tuple, judged.select("doc_id", "base_failed", "rule", "kept").collect())) == expected
+    assert {kept for *_, kept in expected} == {True, False}
