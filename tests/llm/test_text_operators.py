@@ -1,6 +1,7 @@
 """Operators that work on one text at a time: tokens, licenses, languages, pages and quality."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -147,6 +148,27 @@ def test_a_related_language_does_not_hide_a_third():
     assert set(found) == {0, 2} and found[2] == pytest.approx(0.1, abs=0.02)
 
 
+def test_languages_equal_the_best_of_all_sets():
+    rng = np.random.default_rng(5)
+
+    def fit(likely, counts):
+        weights = np.full(likely.shape[1], 1 / likely.shape[1])
+        for _ in range(500):
+            weights = sum(n * (row * weights) / (row @ weights) for n, row in zip(counts, likely)) / counts.sum()
+        return sum(n * np.log(row @ weights) for n, row in zip(counts, likely))
+
+    for size in (1, 2, 3, 1, 2, 3):
+        likely = rng.dirichlet(np.full(30, 0.3), size=4).T + 1e-4
+        likely /= likely.sum(axis=0)
+        spoken = rng.choice(4, size, replace=False)
+        counts = rng.multinomial(900, likely[:, spoken].mean(axis=1) / likely[:, spoken].mean(axis=1).sum())
+        classes = np.flatnonzero(counts)
+        cost = language_mixture.PENALTY * np.log(1 + counts.sum())
+        sets = [s for k in range(1, 5) for s in itertools.combinations(range(4), k)]
+        best = max(sets, key=lambda s: fit(likely[classes][:, s], counts[classes]) - cost * len(s))
+        assert set(language_mixture.infer_languages(np.log(likely), classes, counts[classes])) == set(best)
+
+
 def test_no_labelled_text_leaves_languages_undetermined(spark):
     documents = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language_mixture.identify_languages(documents, *language_mixture.train(documents)).first().lang_pred == "und"
