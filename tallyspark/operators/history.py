@@ -12,17 +12,30 @@ from tallyspark.sources.tables import FACT_COLUMNS, read_billing_facts
 CONTENT = [c for c in FACT_COLUMNS if c not in ("fact_id", "loaded_at")]
 
 
+def _distinct_loads(facts: DataFrame) -> DataFrame:
+    """Each load of a fact once, whether it changed the fact, and when the next load that did so came.
+
+    All steps need the loads of a fact in order, so the feed is shuffled and sorted once.
+    """
+    by_load = Window.partitionBy("fact_id").orderBy("loaded_at")
+    time, content = F.struct("loaded_at"), F.struct(*CONTENT)
+    loads = facts.select(*FACT_COLUMNS, F.lag(time).over(by_load).eqNullSafe(time).alias("copy"))  # equal in both means equal rows
+    loads = loads.filter("not copy").drop("copy").withColumn("changed", ~F.lag(content).over(by_load).eqNullSafe(content))
+    next_change = "lead(if(changed, loaded_at, null)) ignore nulls over (partition by fact_id order by loaded_at)"
+    return loads.withColumn("next_change", F.expr(next_change))
+
+
+def _versions(loads: DataFrame) -> DataFrame:
+    return loads.filter("changed").select("fact_id", *CONTENT, F.col("loaded_at").alias("valid_from"), F.col("next_change").alias("valid_to"))
+
+
 def fact_history(facts: DataFrame) -> DataFrame:
     """The columns of each version of a fact, with valid_from and valid_to.
 
     A version is valid from its load until the next one that differs from it;
     valid_to is null for the last.  Loads that change nothing give no row.
     """
-    versions = facts.select(*FACT_COLUMNS).dropDuplicates(["fact_id", "loaded_at"])  # equal in both means equal rows
-    by_load = Window.partitionBy("fact_id").orderBy("loaded_at")
-    content = F.struct(*CONTENT)
-    changed = versions.withColumn("same", F.lag(content).over(by_load).eqNullSafe(content)).filter("not same")
-    return changed.select("fact_id", *CONTENT, F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(by_load).alias("valid_to"))
+    return _versions(_distinct_loads(facts))
 
 
 def write_fact_history(spark: SparkSession, batch: DataFrame, destination: str) -> DataFrame:
@@ -35,9 +48,9 @@ def write_fact_history(spark: SparkSession, batch: DataFrame, destination: str)
     loads = batch.select(*FACT_COLUMNS)
     stored = latest_version(spark, f"{destination}/loads")
     if stored:
-        loads = spark.read.parquet(stored).unionByName(loads)
-    loads = spark.read.parquet(write_table(loads.dropDuplicates(["fact_id", "loaded_at"]), f"{destination}/loads"))
-    return spark.read.parquet(write_table(fact_history(loads), f"{destination}/history"))
+        loads = spark.read.parquet(stored).select(*FACT_COLUMNS).unionByName(loads)
+    loads = spark.read.parquet(write_table(_distinct_loads(loads), f"{destination}/loads"))
+    return spark.read.parquet(write_table(_versions(loads), f"{destination}/history"))
 
 
 def fact_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,11 @@ def test_late_batches_give_the_same_history(spark):
     assert [(a, b) for *_, a, b in spans] == [(at[1], at[2]), (at[2], at[3]), (at[3], None), (at[1], at[3]), (at[3], None)]
 
 
+def test_history_shuffles_the_feed_once(spark):
+    plan = fact_history(spark.createDataFrame([fact(1, 5.0)], FACT_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
 def test_history_gives_the_report_of_any_earlier_time(spark, data_root):
     facts = spark.read.parquet(f"{data_root}/sf0.001/billing_facts.parquet")
     then = F.lit("2016-07-01 00:00:00").cast("timestamp")
