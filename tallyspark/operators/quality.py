@@ -1,8 +1,9 @@
 """Data-quality views of the fact feed.
 
-These jobs report problems; none of them changes the facts.  All are
+These jobs report problems; none of them changes the facts.  All but one are
 grouped aggregations or row filters, so they keep Spark's partial
-aggregation and never gather a hot key in one task.
+aggregation and never gather a hot key in one task.  Restated facts are found
+by sorting, which gathers the loads of one fact; a sort can spill them.
 """
 
 from __future__ import annotations
@@ -59,16 +60,29 @@ def duplicate_fact_rows(facts: DataFrame) -> DataFrame:
 
 def restated_facts(facts: DataFrame) -> DataFrame:
     """Facts delivered again with a later load: versions, first and latest
-    load, the values at those loads and their difference."""
-    versions = facts.groupBy("fact_id", "loaded_at").agg(F.first("value").alias("value"))
-    out = versions.groupBy("fact_id").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
-        F.min_by("value", "loaded_at").alias("first_value"),
-        F.max_by("value", "loaded_at").alias("last_value"),
+    load, the values at those loads and their difference.
+
+    Most facts come once, so grouping would hold nearly every row in hash
+    tables, on both sides of the shuffle.  One sort by fact and load takes less.
+    """
+    by_load = Window.partitionBy("fact_id").orderBy(F.col("loaded_at").asc_nulls_last())
+    load = F.when(F.col("loaded_at").isNotNull(), F.struct("loaded_at", "value"))
+    loads = facts.select(
+        "fact_id",
+        F.dense_rank().over(by_load).cast("long").alias("versions"),
+        F.first(load).over(by_load).alias("first"),
+        F.last(load, ignorenulls=True).over(by_load).alias("last"),
+        F.lead(F.lit(True)).over(by_load).isNull().alias("ends"),
+    )
+    return loads.filter(F.col("ends") & (F.col("versions") >= 2)).select(
+        "fact_id",
+        "versions",
+        F.col("first.loaded_at").alias("first_loaded_at"),
+        F.col("last.loaded_at").alias("last_loaded_at"),
+        F.col("first.value").alias("first_value"),
+        F.col("last.value").alias("last_value"),
+        (F.col("last.value") - F.col("first.value")).alias("delta"),
     )
-    return out.filter(F.col("versions") >= 2).withColumn("delta", F.col("last_value") - F.col("first_value"))
 
 
 def late_facts(facts: DataFrame, max_delay_days: int = DEFAULT_MAX_DELAY_DAYS) -> DataFrame:

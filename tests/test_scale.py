@@ -53,6 +53,11 @@ def test_plans_stay_in_the_jvm(spark, data_root, job):
     assert not [b for b in BANNED if b in plan]
 
 
+def test_restated_facts_need_no_hash_table_of_all_facts(spark, data_root):
+    plan = quality.restated_facts_job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_root):
     facts = spark.read.parquet(f"{data_root}/sf0.001/billing_facts.parquet")
     one = stats.segment_statistics(facts.coalesce(1)).collect()
