@@ -40,8 +40,10 @@ PROBES = [
     for slot in range(MAX_EDITS + 1)
     for shift in range(max(-slot, less - MAX_EDITS + slot), min(slot, less + MAX_EDITS - slot) + 1)
 ]
+#: Characters laid out at once.  The arrays made of them take about 80 bytes for each, in every Python worker.
+STRETCH = BLOCK // 4
 #: Characters after which a text may be cut at the next line break, to be read in parts.
-PIECE = BLOCK // 4
+PIECE = STRETCH // 4
 
 _IS_WHITE = np.array([chr(c).isspace() for c in range(0x3002)])
 
@@ -118,7 +120,7 @@ def read_lines(texts: pa.Array) -> Iterator[Lines]:
     held, size = [], 0
     for row, text in enumerate(texts):
         for first, piece in _pieces(text.as_py() or ""):
-            if held and size + len(piece) >= BLOCK:
+            if held and size + len(piece) >= STRETCH:
                 yield _lay_out(held)
                 held, size = [], 0
             held.append((row, first, piece))
@@ -217,8 +219,8 @@ def _per_document(places: DataFrame, name: str) -> DataFrame:
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch, about BLOCK characters of `content` at a time."""
-    part = np.cumsum(pc.utf8_length(batch.column("content")).to_numpy().astype(np.int64)) // BLOCK
+    """The rows of a batch, about STRETCH characters of `content` at a time."""
+    part = np.cumsum(pc.utf8_length(batch.column("content")).to_numpy().astype(np.int64)) // STRETCH
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
     for begin, end in zip(cuts, cuts[1:]):
         yield batch.slice(begin, end - begin)
@@ -281,7 +283,8 @@ def candidate_pairs(documents: DataFrame, firsts: DataFrame) -> DataFrame:
         texts = _line_texts(documents, _per_document(lines, "line-crowd-places")).dropDuplicates(["doc_id", "line"])
         roles = F.explode(F.array(F.lit(False), F.lit(True))).alias("probe")
         whole = lines.join(texts, ["doc_id", "line"]).select("*", roles, F.lit(0).cast("long").alias("key"), F.lit(None).cast("int").alias("less"))
-        keys = _filed_again(whole)
+        # Written before it is filed once more: a task that does both at once needs two Python workers.
+        keys = materialize(join_measured(_filed_again(whole), crowded, "key", "left_semi", 24), "line-crowd-keys")
     while not crowded.isEmpty():
         keys = materialize(_filed_again(join_measured(keys, crowded, "key", "left_semi", 24)), "line-keys-again")
         crowded = _crowded_keys(keys.where(F.char_length("content") > MAX_EDITS))

@@ -208,6 +208,21 @@ def test_lines_of_one_template_do_not_all_meet(spark, monkeypatch):
     assert pairs.count() < 5 * 2_400
 
 
+def test_no_task_files_lines_twice(spark, monkeypatch):
+    written, write = [], repeated_lines.materialize
+
+    def noted(table, name):
+        stage = table._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+        written.append((name, stage.count("MapInArrow")))
+        return write(table, name)
+
+    monkeypatch.setattr(repeated_lines, "CROWD", 5)
+    monkeypatch.setattr(repeated_lines, "materialize", noted)
+    documents = spark.createDataFrame(template_lines(60, 9), DOCUMENT)
+    repeated_lines.candidate_pairs(documents, documents.select("doc_id", F.lit(0).alias("line")))
+    assert ("line-keys-again", 1) in written and max(steps for _, steps in written) == 1
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in np.round(rng.normal(size=10), 1)]) for i in range(300)]
